@@ -1,0 +1,54 @@
+"""Random graph generation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kestrel.operators.graph import Graph
+from kestrel.session import StepTables
+
+
+def graph_lognormal(
+    spark: SparkSession, n: int, mu: float = 4.0, sigma: float = 1.3, seed: int = 0, partitions: int | None = None
+) -> Graph:
+    """A directed graph on ids 0..n-1 whose out-degrees are log-normal.
+
+    Each vertex draws ``floor(exp(mu + sigma * Z))`` with Z standard normal, redrawn
+    until it is below n; its targets are uniform over all n ids (repeats and
+    self-loops possible) and every edge weighs 1.0.  The draws are made per
+    partition with NumPy (vectorised redraws) and are reproducible for a given seed
+    and partitioning; the edges are spelled out on the JVM side.
+    """
+    if n < 1:
+        raise ValueError("n must be positive")
+    ids = spark.range(0, n, numPartitions=partitions or spark.sparkContext.defaultParallelism)
+
+    def degrees(batches):
+        import numpy as np
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids_ = pdf["id"].to_numpy()
+            rng = np.random.default_rng([seed, int(ids_[0])])
+            out = np.full(len(ids_), float(n))
+            todo = np.ones(len(ids_), dtype=bool)
+            while todo.any():
+                out[todo] = np.exp(mu + sigma * rng.standard_normal(int(todo.sum())))
+                todo = out >= n
+            pdf = pdf.assign(out_degree=np.floor(out).astype("int64"))
+            yield pdf
+
+    vertices = ids.mapInPandas(degrees, "id long, out_degree long")
+    # Written once, so that the edges and the vertex table agree on the draws.
+    vertices = StepTables(spark, "lognormal").write(vertices)
+    slots = vertices.where(F.col("out_degree") > 0).select(
+        F.col("id").alias("src"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("out_degree") - 1)).alias("j")
+    )
+    edges = slots.select(
+        "src",
+        F.pmod(F.xxhash64(F.lit(seed), F.col("src"), F.col("j")), F.lit(n)).cast("long").alias("dst"),
+        F.lit(1.0).alias("weight"),
+    )
+    return Graph(vertices.select("id", "out_degree"), edges)

@@ -45,3 +45,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/kestrel/{job}/{uuid.uuid4().hex}"
+
+
+class StepTables:
+    """Materialises the steps of an iterative job as Parquet tables in the shared folder.
+
+    Writing each step and reading it back cuts the lineage, so plans stay the same
+    size from one step to the next, and a lost executor never forces a recompute of
+    earlier steps.  A step's folder is deleted once the step that replaced it is
+    written; only folders made by this object are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = run_folder(spark, job)
+        self._made: dict[int, str] = {}
+        self._n = 0
+
+    def write(self, df):
+        self._n += 1
+        path = f"{self.root}/step-{self._n:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        out = self.spark.read.parquet(path)
+        self._made[id(out)] = path
+        return out
+
+    def replace(self, old, df):
+        """Write ``df`` as the successor of ``old`` and delete ``old``'s folder."""
+        out = self.write(df)
+        self.drop(old)
+        return out
+
+    def drop(self, old) -> None:
+        path = self._made.pop(id(old), None)
+        if path is None:
+            return
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hpath, True)
