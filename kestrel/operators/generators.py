@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import Graph
-from kestrel.session import StepTables
+from kestrel.session import StepTables, ship_package
 
 
 def graph_lognormal(
@@ -22,6 +22,7 @@ def graph_lognormal(
     """
     if n < 1:
         raise ValueError("n must be positive")
+    ship_package(spark)
     ids = spark.range(0, n, numPartitions=partitions or spark.sparkContext.defaultParallelism)
 
     def degrees(batches):
