@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators.relational import key_text
+from kestrel.sinks.batch import sink_foreach
 from kestrel.sources.paged_store import source_paged, source_time_sliced
 from kestrel.sources.tables import table_path
 
@@ -23,17 +24,6 @@ def parquet_store_options(tables_dir: str, table: str = "profile_rows") -> dict:
     return {"path": table_path(tables_dir, table), "order_by": "pk"}
 
 
-def sink_foreach(df: DataFrame, fn: Callable) -> None:
-    """Run ``fn(row)`` for every row, on the executors (at least once per row if a
-    task is retried)."""
-
-    def run(rows):
-        for r in rows:
-            fn(r)
-
-    df.foreachPartition(run)
-
-
 def time_sliced_scan(
     spark: SparkSession,
     client: str,
