@@ -100,6 +100,30 @@ def agg_count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("count"))
 
 
+def agg_by_derived_key(df: DataFrame, key_exprs: dict[str, Column], measure: str, counted: str) -> DataFrame:
+    """Group by computed keys; count non-NULL ``counted`` and sum and average ``measure``."""
+    return df.groupBy(*[e.alias(k) for k, e in key_exprs.items()]).agg(
+        F.count(counted).alias(f"{counted}_count"),
+        F.sum(measure).alias(f"{measure}_sum"),
+        F.avg(measure).alias(f"{measure}_avg"),
+    )
+
+
+def agg_merge_arrays(df: DataFrame, keys: Sequence[str], col: str, alias: str = "merged") -> DataFrame:
+    """Concatenate each group's arrays, duplicates kept, sorted (NULL last).
+
+    Each distinct element is counted first (a combinable aggregate), then spelled
+    out, so only the (element, count) pairs of a group meet in one task.
+    """
+    elements = df.select(*keys, F.explode(col).alias("_e"))
+    counted = elements.groupBy(*keys, "_e").agg(F.count(F.lit(1)).alias("_c"))
+    runs = counted.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_e").isNull().alias("n"), F.col("_e").alias("v"), F.col("_c").alias("c")))).alias("_r")
+    )
+    merged = F.flatten(F.transform("_r", lambda x: F.array_repeat(x.getField("v"), x.getField("c").cast("int"))))
+    return runs.select(*keys, merged.alias(alias))
+
+
 def agg_reduce_by_key(df: DataFrame, keys: Sequence[str], aggs: dict[str, str]) -> DataFrame:
     """Associative reduction per key, e.g. ``{"weight": "sum"}``."""
     return df.groupBy(*keys).agg(*[getattr(F, fn)(c).alias(f"{c}_{fn}") for c, fn in aggs.items()])

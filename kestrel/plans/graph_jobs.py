@@ -187,6 +187,8 @@ WHERE src IN (SELECT id FROM kept) AND dst IN (SELECT id FROM kept)
 """
 )
 
+ROLE_SUBGRAPH_VERTICES_DUCKDB = _BUILT + "SELECT id, name, role FROM built WHERE role IS DISTINCT FROM 'Missing'"
+
 VERTEX_INDEX_SUM_JOIN_DUCKDB = """
 WITH a AS (SELECT id, count(*) AS a FROM vertices GROUP BY id),
 b AS (SELECT dst AS id, sum(weight) AS b FROM edges GROUP BY dst)

@@ -36,3 +36,21 @@ def source_range(spark: SparkSession, n: int) -> DataFrame:
 def source_rows(spark: SparkSession, rows, schema) -> DataFrame:
     """Distribute a small in-memory collection as a DataFrame."""
     return spark.createDataFrame(rows, schema)
+
+
+def source_documents(spark: SparkSession, options: dict, schema: T.StructType | None = None) -> DataFrame:
+    """Read a document collection as a table.
+
+    With a ``connection.uri`` option the MongoDB Spark connector reads the collection
+    (``database``, ``collection``, read preference and partitioner options are passed
+    through; per-read options override session ones).  With a ``path`` option, an
+    exported collection in JSON lines is read instead.  Pass ``schema`` to skip
+    inference; without it the connector samples documents to infer one.
+    """
+    opts = dict(options)
+    if "connection.uri" in opts:
+        reader = spark.read.format("mongodb").options(**opts)
+        return (reader.schema(schema) if schema is not None else reader).load()
+    path = opts.pop("path")
+    reader = spark.read.options(**opts)
+    return (reader.schema(schema) if schema is not None else reader).json(path)
