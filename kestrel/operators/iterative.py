@@ -62,17 +62,16 @@ def connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
     """
     steps = StepTables(g.edges.sparkSession, "components")
     current = steps.write(_undirected(g.edges))
-    size = current.count()
     for _ in range(max_rounds):
         large = steps.write(_large_star(current))
         nxt = steps.write(_small_star(large))
         steps.drop(large)
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.join(current, ["u", "v"], "inner").count() == size:
+        changed = nxt.withColumn("_new", F.lit(True)).join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+        if changed.where(F.col("_old").isNull() | F.col("_new").isNull()).isEmpty():
             steps.drop(nxt)
             break
         steps.drop(current)
-        current, size = nxt, nxt_size
+        current = nxt
     else:
         raise NotConvergedError(f"connected components did not settle in {max_rounds} rounds")
     parent = current.groupBy("u").agg(F.min("v").alias("p"))
@@ -110,8 +109,12 @@ def graph_pregel(
     """
     steps = StepTables(g.vertices.sparkSession, "pregel")
     edges = steps.write(g.edges)
+    # The vertex table of each superstep is written split by its "active" flag: the
+    # next superstep reads its senders from the active folder only, and the loop
+    # ends when that folder is absent, without a separate Spark job.
     values = steps.write(
-        g.vertices.select("id", update(initial, initial_message).alias("value"), F.lit(True).alias("active"))
+        g.vertices.select("id", update(initial, initial_message).alias("value"), F.lit(True).alias("active")),
+        partition_by="active",
     )
     for step in range(max_iter + 1):
         senders = values.where("active").select(F.col("id").alias("src"), F.col("value").alias("_sv"))
@@ -135,8 +138,9 @@ def graph_pregel(
                 F.when(received, update(F.col("value"), F.col("_msg"))).otherwise(F.col("value")).alias("value"),
                 received.alias("active"),
             ),
+            partition_by="active",
         )
-        if values.where("active").isEmpty():
+        if not steps.has_rows(values, "active"):
             return values.select("id", "value")
     raise NotConvergedError(f"pregel still sending messages after {max_iter} supersteps")
 

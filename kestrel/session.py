@@ -64,27 +64,44 @@ class StepTables:
         self._made: dict[int, str] = {}
         self._n = 0
 
-    def write(self, df):
+    def write(self, df, partition_by: str | None = None):
+        """Write ``df`` as the next step and return it read back.
+
+        With ``partition_by`` (a boolean column) the step is split into
+        ``<column>=true`` / ``<column>=false`` folders, so :meth:`has_rows` can tell
+        whether any row had the flag set from a directory listing alone.
+        """
         self._n += 1
         path = f"{self.root}/step-{self._n:05d}"
-        df.write.mode("errorifexists").parquet(path)
-        out = self.spark.read.parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
         self._made[id(out)] = path
         return out
 
-    def replace(self, old, df):
+    def replace(self, old, df, partition_by: str | None = None):
         """Write ``df`` as the successor of ``old`` and delete ``old``'s folder."""
-        out = self.write(df)
+        out = self.write(df, partition_by)
         self.drop(old)
         return out
 
+    def has_rows(self, step, column: str) -> bool:
+        """Whether the partitioned ``step`` holds any row with ``column`` true."""
+        path = self._made[id(step)]
+        return self._fs(path)[0].exists(self._fs(f"{path}/{column}=true")[1])
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
     def drop(self, old) -> None:
         path = self._made.pop(id(old), None)
         if path is None:
             return
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = self._fs(path)
         fs.delete(hpath, True)
 
 
