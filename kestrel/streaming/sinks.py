@@ -29,9 +29,9 @@ def _fs_and_path(uri: str):
 
 def _plain(v):
     if isinstance(v, _dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=_dt.timezone.utc)
-        return int((v - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1))
+        # PySpark hands timestamps to Python as naive local times; .timestamp()
+        # reads them back in the same zone.
+        return int(v.replace(microsecond=0).timestamp()) * 1_000_000 + v.microsecond
     if isinstance(v, _dt.date):
         return v.isoformat()
     return v
