@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import Graph
-from kestrel.session import StepTables
+from kestrel.session import StepTables, input_bytes
+
+
+# Edge inputs above this size get the bucketed step layout (see graph_pregel).
+BUCKETED_LAYOUT_BYTES = 1 << 30
 
 
 class NotConvergedError(RuntimeError):
@@ -92,6 +96,7 @@ def graph_pregel(
     send: Callable[[Column, Column, DataFrame], Column],
     merge: Callable[[Column], Column],
     max_iter: int = 1000,
+    bucketed: bool | None = None,
 ) -> DataFrame:
     """Vertex-centric iteration; returns ``(id, value)``.
 
@@ -106,15 +111,26 @@ def graph_pregel(
     vertices that were updated.  Stops when no message is sent and raises
     :class:`NotConvergedError` if messages are still flowing after ``max_iter``
     supersteps.
+
+    ``bucketed`` chooses the step layout; by default it is used when the edges
+    are read from more than ``BUCKETED_LAYOUT_BYTES`` of files.  Small graphs skip
+    it: their joins are broadcast anyway and bucketed tables only add overhead.
     """
     steps = StepTables(g.vertices.sparkSession, "pregel")
-    edges = steps.write(g.edges)
-    # The vertex table of each superstep is written split by its "active" flag: the
-    # next superstep reads its senders from the active folder only, and the loop
-    # ends when that folder is absent, without a separate Spark job.
+    # Edges are bucketed by source and vertex values by id, with the same bucket
+    # count: the senders meet their out-edges in place, the messages meet the
+    # values in place, and a superstep shuffles only the sent edges, by
+    # destination.  Each superstep's values are also split by their "active" flag:
+    # the next superstep reads its senders from the active folder only, and the
+    # loop ends when that folder is absent, without a separate Spark job.
+    if bucketed is None:
+        bucketed = input_bytes(g.edges) > BUCKETED_LAYOUT_BYTES
+    by_src, by_id = ("src", "id") if bucketed else (None, None)
+    edges = steps.write(g.edges, bucket_by=by_src)
     values = steps.write(
         g.vertices.select("id", update(initial, initial_message).alias("value"), F.lit(True).alias("active")),
         partition_by="active",
+        bucket_by=by_id,
     )
     for step in range(max_iter + 1):
         senders = values.where("active").select(F.col("id").alias("src"), F.col("value").alias("_sv"))
@@ -139,13 +155,16 @@ def graph_pregel(
                 received.alias("active"),
             ),
             partition_by="active",
+            bucket_by=by_id,
         )
         if not steps.has_rows(values, "active"):
             return values.select("id", "value")
     raise NotConvergedError(f"pregel still sending messages after {max_iter} supersteps")
 
 
-def shortest_paths(g: Graph, source: int, weight: str | None = "weight", max_iter: int = 1000) -> DataFrame:
+def shortest_paths(
+    g: Graph, source: int, weight: str | None = "weight", max_iter: int = 1000, bucketed: bool | None = None
+) -> DataFrame:
     """``(id, distance)``: least total weight of a directed path from ``source``.
 
     0.0 for the source, +Infinity when unreachable or when ``source`` is not a vertex.
@@ -166,6 +185,7 @@ def shortest_paths(g: Graph, source: int, weight: str | None = "weight", max_ite
         send=lambda sv, dv, e: F.when(sv + F.col("_w") < dv, sv + F.col("_w")),
         merge=F.min,
         max_iter=max_iter,
+        bucketed=bucketed,
     )
     return result.select("id", F.col("value").alias("distance"))
 
