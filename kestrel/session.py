@@ -10,6 +10,7 @@ registered in its place.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -139,29 +140,31 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of every executor.
 
     Jobs that run Python on executors (Arrow-batched functions, the paged store
-    source, streaming row writers) need it.  The package is zipped once per Spark
-    application into the shared folder and added with ``addPyFile``.
+    source, streaming row writers) need it.  The package is zipped in memory once
+    per Spark application, written into the shared folder through the Hadoop file
+    system API, and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_folder(spark, "package")
-    local = target.split("file:", 1)[-1] if target.startswith("file:") else target
-    if "://" in local:
-        staging = tempfile.mkdtemp(prefix="kestrel-package-")
-        zip_path = os.path.join(staging, "kestrel.zip")
-    else:
-        os.makedirs(local, exist_ok=True)
-        zip_path = os.path.join(local, "kestrel.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    target = f"{run_folder(spark, 'package')}/kestrel.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 
