@@ -145,3 +145,12 @@ def test_plan_has_no_python_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(create_time), GreaterThanOrEqual(create_time," in plan
     scan = [ln for ln in plan.splitlines() if "ReadSchema" in ln]
     assert scan and all("title" not in ln for ln in scan)
+
+
+def test_report_survives_repartitioning(spark):
+    from kestrel.sources.tables import read_table
+
+    articles = read_table(spark, tables("odd"), "articles")
+    base = rows_of(lr.label_report(articles, AS_OF))
+    shuffled = articles.repartition(7, "category").sortWithinPartitions(F.rand(3))
+    assert_same_rows(rows_of(lr.label_report(shuffled, AS_OF)), base)
