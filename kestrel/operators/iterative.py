@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import Graph
@@ -56,31 +56,43 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _with_star_flag(e: DataFrame) -> DataFrame:
+    """Mark the pairs that keep the pair set from being a forest of stars.
+
+    A pair (u, v) is unsettled when u has more than one parent or v is itself
+    somebody's child.  When no pair is unsettled, every component is one star whose
+    centre is its smallest id, which is exactly the fixed point of the two steps.
+    """
+    parents = F.count(F.lit(1)).over(Window.partitionBy("u"))
+    children = e.select(F.col("u").alias("_child")).distinct()
+    flagged = e.withColumn("_parents", parents).join(children, F.col("v") == F.col("_child"), "left")
+    return flagged.select("u", "v", ((F.col("_parents") > 1) | F.col("_child").isNotNull()).alias("unsettled"))
+
+
 def connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
     """``(id, component)``: the smallest id of each vertex's weakly connected component.
 
-    Each round is one large-star and one small-star step over the current pair set;
-    the rounds stop when a round leaves the pair set unchanged, at which point every
-    non-minimal vertex points straight at its component's minimum.  The number of
-    rounds grows with log^2 of the vertex count, not with the graph's diameter.
+    Each round is one large-star and one small-star step over the current pair set,
+    written as one table split by the star test of :func:`_with_star_flag`; the loop
+    ends as soon as no unsettled pair was written (a directory check, no extra Spark
+    job).  Every non-minimal vertex then points straight at its component's
+    minimum.  The number of rounds grows with log^2 of the vertex count, not with
+    the graph's diameter.
     """
     steps = StepTables(g.edges.sparkSession, "components")
-    current = steps.write(_undirected(g.edges))
-    for _ in range(max_rounds):
-        large = steps.write(_large_star(current))
-        nxt = steps.write(_small_star(large))
-        steps.drop(large)
-        changed = nxt.withColumn("_new", F.lit(True)).join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-        if changed.where(F.col("_old").isNull() | F.col("_new").isNull()).isEmpty():
-            steps.drop(nxt)
+    current = steps.write(_with_star_flag(_undirected(g.edges)), partition_by="unsettled")
+    for done in range(max_rounds + 1):
+        if not steps.has_rows(current, "unsettled"):
             break
+        if done == max_rounds:
+            raise NotConvergedError(f"connected components did not settle in {max_rounds} rounds")
+        pairs = current.select("u", "v")
+        nxt = steps.write(_with_star_flag(_small_star(_large_star(pairs))), partition_by="unsettled")
         steps.drop(current)
         current = nxt
-    else:
-        raise NotConvergedError(f"connected components did not settle in {max_rounds} rounds")
-    parent = current.groupBy("u").agg(F.min("v").alias("p"))
+    parent = current.select("u", F.col("v").alias("p"))
     labelled = g.vertices.select("id").join(parent, F.col("id") == F.col("u"), "left")
-    return labelled.select("id", F.least(F.col("id"), F.coalesce(F.col("p"), F.col("id"))).alias("component"))
+    return labelled.select("id", F.coalesce(F.col("p"), F.col("id")).alias("component"))
 
 
 # ---------------------------------------------------------------------------
