@@ -46,7 +46,9 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("v").alias("x"), F.col("u").alias("y"))
     )
     low = both.groupBy("x").agg(F.least(F.col("x"), F.min("y")).alias("m"))
-    return both.join(low, "x").where(F.col("y") > F.col("x")).select(F.col("y").alias("u"), F.col("m").alias("v")).distinct()
+    # Duplicates are left in: the small-star step is insensitive to them and
+    # removes them with its own final distinct.
+    return both.join(low, "x").where(F.col("y") > F.col("x")).select(F.col("y").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:

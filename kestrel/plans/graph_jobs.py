@@ -19,7 +19,7 @@ from kestrel.operators.iterative import connected_components, min_reaching_id, s
 from kestrel.sources.tables import read_table
 
 PLACEHOLDER_ROLE = DEFAULT_VERTEX["role"]
-# Source vertex and size of the reference's generated-graph job.
+# Source vertex of the shortest-path job on a generated log-normal graph.
 LOGNORMAL_SOURCE = 42
 
 
