@@ -144,3 +144,8 @@ def register_label_functions(spark: SparkSession) -> None:
         "CREATE OR REPLACE TEMPORARY FUNCTION map_category(raw STRING) RETURNS STRING "
         f"RETURN CASE {branches} ELSE {_sql_string(DEFAULT_CATEGORY)} END"
     )
+
+
+def register_scalar_functions(spark: SparkSession) -> None:
+    """Make the label parser, formatter and category map callable by name in SQL."""
+    register_label_functions(spark)

@@ -71,7 +71,7 @@ def _with_star_flag(e: DataFrame) -> DataFrame:
     return flagged.select("u", "v", ((F.col("_parents") > 1) | F.col("_child").isNotNull()).alias("unsettled"))
 
 
-def connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
+def graph_connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
     """``(id, component)``: the smallest id of each vertex's weakly connected component.
 
     Each round is one large-star and one small-star step over the current pair set,
@@ -176,7 +176,7 @@ def graph_pregel(
     raise NotConvergedError(f"pregel still sending messages after {max_iter} supersteps")
 
 
-def shortest_paths(
+def graph_shortest_paths(
     g: Graph, source: int, weight: str | None = "weight", max_iter: int = 1000, bucketed: bool | None = None
 ) -> DataFrame:
     """``(id, distance)``: least total weight of a directed path from ``source``.

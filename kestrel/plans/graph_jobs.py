@@ -15,7 +15,7 @@ from kestrel.operators.graph import (
     graph_subgraph,
     graph_triplets,
 )
-from kestrel.operators.iterative import connected_components, min_reaching_id, shortest_paths
+from kestrel.operators.iterative import graph_connected_components, graph_shortest_paths, min_reaching_id
 from kestrel.sources.tables import read_table
 
 PLACEHOLDER_ROLE = DEFAULT_VERTEX["role"]
@@ -90,29 +90,35 @@ def role_subgraph_vertices_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def connected_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return connected_components(people_graph(spark, tables_dir))
+    return graph_connected_components(people_graph(spark, tables_dir))
+
+
+def valid_components(g: Graph, vertex_pred: Column | None = None) -> DataFrame:
+    """Components found on the whole graph, then shown only for the vertices that
+    satisfy ``vertex_pred`` (default: real people).  Hidden vertices still join
+    components and can supply their label, because they are masked afterwards."""
+    labelled = Graph(graph_connected_components(g), g.edges)
+    kept = graph_subgraph(g, is_real_person() if vertex_pred is None else vertex_pred)
+    return graph_mask(labelled, kept).vertices.select("id", "component")
 
 
 def valid_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of the full graph, shown only for real people (placeholders hidden)."""
-    g = people_graph(spark, tables_dir)
-    labelled = Graph(connected_components(g), g.edges)
-    visible = graph_mask(labelled, role_subgraph(g))
-    return visible.vertices.select("id", "component")
+    return valid_components(people_graph(spark, tables_dir))
 
 
 def shortest_paths_job(spark: SparkSession, tables_dir: str, source: int | None = None, max_iter: int = 10000) -> DataFrame:
     """Weighted distances from ``source`` (default: the vertex with the most out-edges)."""
     g = people_graph(spark, tables_dir)
     src = busiest_source(g) if source is None else source
-    return shortest_paths(g, -1 if src is None else src, "weight", max_iter)
+    return graph_shortest_paths(g, -1 if src is None else src, "weight", max_iter)
 
 
 def hop_distances_job(spark: SparkSession, tables_dir: str, source: int | None = None, max_iter: int = 10000) -> DataFrame:
     """Fewest directed edges from ``source`` (default: the vertex with the most out-edges)."""
     g = people_graph(spark, tables_dir)
     src = busiest_source(g) if source is None else source
-    return shortest_paths(g, -1 if src is None else src, None, max_iter)
+    return graph_shortest_paths(g, -1 if src is None else src, None, max_iter)
 
 
 def vertex_index_sum_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +148,7 @@ def lognormal_graph_job(spark: SparkSession, tables_dir: str, seed: int = 7) ->
 def lognormal_shortest_paths_job(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Hop distances from vertex 42 on a generated log-normal graph sized like the people graph."""
     g = graph_lognormal(spark, max(_generated_size(spark, tables_dir), LOGNORMAL_SOURCE + 1), seed=seed)
-    return shortest_paths(g, LOGNORMAL_SOURCE, None)
+    return graph_shortest_paths(g, LOGNORMAL_SOURCE, None)
 
 
 # ---------------------------------------------------------------------------

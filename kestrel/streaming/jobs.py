@@ -48,8 +48,17 @@ def sliding_window_counts_stream(
     """Counts per message value in event-time windows, with late rows dropped per
     window once the watermark (largest timestamp seen minus ``delay``) passes its end."""
     decoded = stream_watermark(decode_messages(raw), "timestamp", delay)
-    counted = decoded.groupBy(F.window("timestamp", size, slide).alias("w"), "value").agg(F.count(F.lit(1)).alias("count"))
-    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value", "count")
+    return stream_sliding_count(decoded, "timestamp", ("value",), size, slide)
+
+
+def stream_sliding_count(
+    sdf: DataFrame, col: str = "timestamp", keys: tuple[str, ...] = ("value",), size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE
+) -> DataFrame:
+    """Rows per event-time window and key; windows ``[s, s + size)`` start every ``slide``.
+
+    Apply :func:`stream_watermark` first to bound the state and drop late rows."""
+    counted = sdf.groupBy(F.window(col, size, slide).alias("w"), *keys).agg(F.count(F.lit(1)).alias("count"))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "count")
 
 
 def word_count_stream(lines: DataFrame) -> DataFrame:
@@ -67,10 +76,21 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
+def stream_word_count(lines: DataFrame) -> DataFrame:
+    """Running word count of a line stream (see :func:`word_count_stream`)."""
+    return word_count_stream(lines)
+
+
+def stream_sink_rows(sdf: DataFrame, writer, checkpoint: str, mode: str = "update") -> None:
+    """Hand every output row to a row writer with ``open(partition, epoch)``,
+    ``process(row)`` and ``close(error)``, on the executors."""
+    ship_package(sdf.sparkSession)
+    run_until_caught_up(sdf.writeStream.outputMode(mode).foreach(writer), checkpoint)
+
+
 def stream_output_update(sdf: DataFrame, folder: str, checkpoint: str) -> None:
     """Update mode: the rows that changed in each batch, to the per-row writer."""
-    ship_package(sdf.sparkSession)
-    run_until_caught_up(sdf.writeStream.outputMode("update").foreach(JsonLinesRowWriter(folder)), checkpoint)
+    stream_sink_rows(sdf, JsonLinesRowWriter(folder), checkpoint, "update")
 
 
 def stream_output_append(sdf: DataFrame, folder: str, checkpoint: str) -> None:
@@ -83,6 +103,16 @@ def stream_sink_batches(sdf: DataFrame, fn, checkpoint: str, mode: str = "update
     run_until_caught_up(sdf.writeStream.outputMode(mode).foreachBatch(fn), checkpoint)
 
 
+def stream_output_complete(sdf: DataFrame, fn, checkpoint: str) -> None:
+    """Complete mode: the whole result table after every batch, to ``fn(df, batch_id)``."""
+    stream_sink_batches(sdf, fn, checkpoint, "complete")
+
+
+def stream_passthrough(sdf: DataFrame, folder: str, checkpoint: str, fmt: str = "parquet") -> None:
+    """Append the unaggregated rows to files of a built-in file format, exactly once."""
+    run_until_caught_up(sdf.writeStream.outputMode("append").format(fmt).option("path", folder), checkpoint)
+
+
 def _out(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return (output_dir or run_folder(spark, job)).rstrip("/")
 
@@ -124,7 +154,7 @@ def word_count_complete_job(
     """Complete-mode word counts: the whole table after every batch; returns the last one."""
     out = _out(spark, "word_count_complete", output_dir)
     lines = stream_source_lines(spark, source_options or table_stream_options(tables_dir, "text_lines"))
-    stream_sink_batches(word_count_stream(lines), batch_snapshot_writer(f"{out}/tables"), f"{out}/checkpoint", "complete")
+    stream_output_complete(word_count_stream(lines), batch_snapshot_writer(f"{out}/tables"), f"{out}/checkpoint")
     return read_last_batch(spark, f"{out}/tables", WORD_COUNT_SCHEMA)
 
 
@@ -134,7 +164,7 @@ def line_passthrough_job(
     """Append every received line, unchanged, to Parquet files; returns them read back."""
     out = _out(spark, "line_passthrough", output_dir)
     lines = stream_source_lines(spark, source_options or table_stream_options(tables_dir, "text_lines"))
-    stream_output_append(lines.select("value", "timestamp"), f"{out}/lines", f"{out}/checkpoint")
+    stream_passthrough(lines.select("value", "timestamp"), f"{out}/lines", f"{out}/checkpoint")
     return spark.read.schema("value string, timestamp timestamp").parquet(f"{out}/lines")
 
 
