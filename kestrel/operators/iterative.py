@@ -20,7 +20,7 @@ from kestrel.operators.graph import Graph
 from kestrel.session import StepTables, input_bytes
 
 
-# Edge inputs above this size get the bucketed step layout (see graph_pregel).
+# Edge inputs above this size get the large-graph layout of graph_pregel.
 BUCKETED_LAYOUT_BYTES = 1 << 30
 
 
@@ -102,6 +102,21 @@ def graph_connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _messages(frontier: DataFrame, edges: DataFrame, receivers: DataFrame, send, merge) -> DataFrame:
+    """``(id, _msg)``: what the frontier sends along its out-edges, merged per receiver.
+
+    ``receivers`` holds the current ``(id, value)`` of (at least) every destination."""
+    out = frontier.select(F.col("id").alias("src"), F.col("value").alias("_sv")).join(edges, "src")
+    out = out.join(receivers.select(F.col("id").alias("dst"), F.col("value").alias("_dv")), "dst")
+    msg = send(F.col("_sv"), F.col("_dv"), edges)
+    return (
+        out.select(F.col("dst").alias("id"), msg.alias("_m"))
+        .where(F.col("_m").isNotNull())
+        .groupBy("id")
+        .agg(merge(F.col("_m")).alias("_msg"))
+    )
+
+
 def graph_pregel(
     g: Graph,
     initial: Column,
@@ -110,7 +125,8 @@ def graph_pregel(
     send: Callable[[Column, Column, DataFrame], Column],
     merge: Callable[[Column], Column],
     max_iter: int = 1000,
-    bucketed: bool | None = None,
+    large_graph: bool | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Vertex-centric iteration; returns ``(id, value)``.
 
@@ -126,36 +142,31 @@ def graph_pregel(
     :class:`NotConvergedError` if messages are still flowing after ``max_iter``
     supersteps.
 
-    ``bucketed`` chooses the step layout; by default it is used when the edges
-    are read from more than ``BUCKETED_LAYOUT_BYTES`` of files.  Small graphs skip
-    it: their joins are broadcast anyway and bucketed tables only add overhead.
+    Two layouts give the same result.  ``large_graph`` (by default: edges read from
+    more than ``BUCKETED_LAYOUT_BYTES`` of files) stores edges bucketed by source and
+    vertex tables bucketed by id, with as many buckets as shuffle partitions, and
+    keeps per-superstep work proportional to the frontier: a base table plus one
+    small table per superstep with the vertices updated in it, values looked up only
+    for message receivers, and the updates folded into a new base every
+    ``compact_every`` supersteps.  Small graphs rewrite one vertex table per
+    superstep instead, which costs fewer Spark stages when every join is broadcast.
+    Either way a superstep's updated vertices are written split by an ``active``
+    flag, so an empty frontier is seen from a directory listing, not a Spark job.
     """
     steps = StepTables(g.vertices.sparkSession, "pregel")
-    # Edges are bucketed by source and vertex values by id, with the same bucket
-    # count: the senders meet their out-edges in place, the messages meet the
-    # values in place, and a superstep shuffles only the sent edges, by
-    # destination.  Each superstep's values are also split by their "active" flag:
-    # the next superstep reads its senders from the active folder only, and the
-    # loop ends when that folder is absent, without a separate Spark job.
-    if bucketed is None:
-        bucketed = input_bytes(g.edges) > BUCKETED_LAYOUT_BYTES
-    by_src, by_id = ("src", "id") if bucketed else (None, None)
-    edges = steps.write(g.edges, bucket_by=by_src)
-    values = steps.write(
-        g.vertices.select("id", update(initial, initial_message).alias("value"), F.lit(True).alias("active")),
-        partition_by="active",
-        bucket_by=by_id,
-    )
+    if large_graph is None:
+        large_graph = input_bytes(g.edges) > BUCKETED_LAYOUT_BYTES
+    start = g.vertices.select("id", update(initial, initial_message).alias("value"))
+    args = (steps, update, send, merge, max_iter)
+    if large_graph:
+        return _pregel_frontier(start, steps.write(g.edges, bucket_by="src"), *args, compact_every)
+    return _pregel_rewrite(start, steps.write(g.edges), *args)
+
+
+def _pregel_rewrite(start, edges, steps, update, send, merge, max_iter) -> DataFrame:
+    values = steps.write(start.withColumn("active", F.lit(True)), partition_by="active")
     for step in range(max_iter + 1):
-        senders = values.where("active").select(F.col("id").alias("src"), F.col("value").alias("_sv"))
-        out = senders.join(edges, "src").join(values.select(F.col("id").alias("dst"), F.col("value").alias("_dv")), "dst")
-        msg = send(F.col("_sv"), F.col("_dv"), edges)
-        messages = (
-            out.select(F.col("dst").alias("id"), msg.alias("_m"))
-            .where(F.col("_m").isNotNull())
-            .groupBy("id")
-            .agg(merge(F.col("_m")).alias("_msg"))
-        )
+        messages = _messages(values.where("active"), edges, values, send, merge)
         if step == max_iter:
             if messages.isEmpty():
                 return values.select("id", "value")
@@ -169,15 +180,64 @@ def graph_pregel(
                 received.alias("active"),
             ),
             partition_by="active",
-            bucket_by=by_id,
         )
         if not steps.has_rows(values, "active"):
             return values.select("id", "value")
     raise NotConvergedError(f"pregel still sending messages after {max_iter} supersteps")
 
 
+def _pregel_frontier(start, edges, steps, update, send, merge, max_iter, compact_every) -> DataFrame:
+    base = steps.write(start, bucket_by="id")
+    updates: list[DataFrame] = []
+
+    def latest(ids: DataFrame | None) -> DataFrame:
+        """Current ``(id, value)`` of ``ids`` (all vertices when None)."""
+        known = base if ids is None else base.join(ids, "id", "left_semi")
+        if not updates:
+            return known
+        changed = updates[0]
+        for u in updates[1:]:
+            changed = changed.unionByName(u)
+        newest = changed.groupBy("id").agg(F.max_by("value", "step").alias("_new"))
+        return known.join(newest, "id", "left").select("id", F.coalesce(F.col("_new"), F.col("value")).alias("value"))
+
+    frontier, stale = base, None
+    for step in range(max_iter + 1):
+        receivers = latest(frontier.select("id").join(edges.select(F.col("src").alias("id"), "dst"), "id").select(F.col("dst").alias("id")))
+        messages = _messages(frontier, edges, receivers, send, merge)
+        if step == max_iter:
+            if messages.isEmpty():
+                break
+            raise NotConvergedError(f"pregel still sending messages after {max_iter} supersteps")
+        changed = messages.join(receivers, "id").select(
+            "id", update(F.col("value"), F.col("_msg")).alias("value"), F.lit(step).alias("step"), F.lit(True).alias("active")
+        )
+        written = steps.write(changed, partition_by="active", bucket_by="id")
+        if stale is not None:
+            steps.drop(stale)
+            stale = None
+        if not steps.has_rows(written, "active"):
+            steps.drop(written)
+            break
+        newest = written.select("id", "value", "step")
+        steps.alias(newest, written)
+        updates.append(newest)
+        frontier = written.select("id", "value")
+        if len(updates) >= compact_every:
+            compacted = steps.write(latest(None), bucket_by="id")
+            steps.drop(base)
+            for u in updates[:-1]:
+                steps.drop(u)
+            # The last update table is still the next superstep's frontier.
+            stale = updates[-1]
+            base, updates = compacted, []
+    if stale is not None:
+        steps.drop(stale)
+    return latest(None)
+
+
 def graph_shortest_paths(
-    g: Graph, source: int, weight: str | None = "weight", max_iter: int = 1000, bucketed: bool | None = None
+    g: Graph, source: int, weight: str | None = "weight", max_iter: int = 1000, large_graph: bool | None = None
 ) -> DataFrame:
     """``(id, distance)``: least total weight of a directed path from ``source``.
 
@@ -199,7 +259,7 @@ def graph_shortest_paths(
         send=lambda sv, dv, e: F.when(sv + F.col("_w") < dv, sv + F.col("_w")),
         merge=F.min,
         max_iter=max_iter,
-        bucketed=bucketed,
+        large_graph=large_graph,
     )
     return result.select("id", F.col("value").alias("distance"))
 

@@ -64,6 +64,7 @@ class StepTables:
         self.root = run_folder(spark, job)
         self._made: dict[int, str] = {}
         self._tables: dict[str, str] = {}
+        self._dropped: set[str] = set()
         self._n = 0
 
     def write(self, df, partition_by: str | None = None, bucket_by: str | None = None):
@@ -111,6 +112,10 @@ class StepTables:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._db}")
         return self._db
 
+    def alias(self, derived, step) -> None:
+        """Let ``derived`` (a projection of ``step``) stand for the same folder."""
+        self._made[id(derived)] = self._made[id(step)]
+
     def has_rows(self, step, column: str) -> bool:
         """Whether the partitioned ``step`` holds any row with ``column`` true."""
         path = self._made[id(step)]
@@ -123,8 +128,9 @@ class StepTables:
 
     def drop(self, old) -> None:
         path = self._made.pop(id(old), None)
-        if path is None:
+        if path is None or path in self._dropped:
             return
+        self._dropped.add(path)
         table = self._tables.pop(path, None)
         if table is not None:
             # An external table: dropping it leaves the files, which are ours to delete.
