@@ -40,11 +40,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    shared_dir(spark)
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/kestrel/{job}/{uuid.uuid4().hex}"
