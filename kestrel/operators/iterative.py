@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import Graph
@@ -65,9 +65,11 @@ def _with_star_flag(e: DataFrame) -> DataFrame:
     somebody's child.  When no pair is unsettled, every component is one star whose
     centre is its smallest id, which is exactly the fixed point of the two steps.
     """
-    parents = F.count(F.lit(1)).over(Window.partitionBy("u"))
-    children = e.select(F.col("u").alias("_child")).distinct()
-    flagged = e.withColumn("_parents", parents).join(children, F.col("v") == F.col("_child"), "left")
+    # A counted aggregate joined back (not a window): partial aggregation and
+    # skew-join splitting both still apply when one vertex has many pairs.
+    parents = e.groupBy("u").agg(F.count(F.lit(1)).alias("_parents"))
+    children = parents.select(F.col("u").alias("_child"))
+    flagged = e.join(parents, "u").join(children, F.col("v") == F.col("_child"), "left")
     return flagged.select("u", "v", ((F.col("_parents") > 1) | F.col("_child").isNotNull()).alias("unsettled"))
 
 
