@@ -13,7 +13,9 @@ object with
 
 Planning happens on the driver and only produces the slice bounds: the requested
 ``[start, end)`` range of the ``key`` column is cut into ``period``-long slices plus a
-shorter tail, one Spark input partition each.  Every task opens its own client,
+shorter tail, one Spark input partition each.  With ``shard_slices=true`` and a client
+that lists its shards, every slice is read once per shard instead, so a time slice
+that holds a large share of the rows is spread over several tasks.  Every task opens its own client,
 follows the continuation tokens page by page (yielding one Arrow batch per page, so
 nothing is buffered), closes the client whatever happens, and raises on a failed
 page so that Spark retries the task; a failed attempt's rows are never part of the
@@ -79,15 +81,21 @@ class PagedStoreReader(DataSourceReader):
         o = self.options
         key = o.get("key")
         extra = [tuple(r) for r in json.loads(o.get("ranges", "[]"))]
-        if key and o.get("start") is not None and o.get("end") is not None:
+        timed = key and o.get("start") is not None and o.get("end") is not None
+        sharded = not timed or o.get("shard_slices", "false").lower() == "true"
+        splits = self._splits() if sharded else [None]
+        if timed:
             period = int(o.get("period", int(o["end"]) - int(o["start"]) or 1))
-            return [StorePartition([(key, lo, hi), *extra]) for lo, hi in time_slices(int(o["start"]), int(o["end"]), period)]
-        client = _open_client(o)
+            slices = time_slices(int(o["start"]), int(o["end"]), period)
+            return [StorePartition([(key, lo, hi), *extra], s) for lo, hi in slices for s in splits]
+        return [StorePartition(extra, s) for s in splits]
+
+    def _splits(self) -> list:
+        client = _open_client(self.options)
         try:
-            splits = client.splits() if hasattr(client, "splits") else [None]
+            return list(client.splits()) if hasattr(client, "splits") else [None]
         finally:
             client.close()
-        return [StorePartition(extra, s) for s in splits]
 
     def read(self, partition):
         if partition is None:
@@ -139,8 +147,10 @@ def source_time_sliced(
     page_size: int = DEFAULT_PAGE_SIZE,
     ranges: list | None = None,
     options: dict | None = None,
+    shard_slices: bool = False,
 ) -> DataFrame:
-    """Rows with ``start <= key < end`` (and every extra range), one task per time slice."""
+    """Rows with ``start <= key < end`` (and every extra range), one task per time slice
+    (per slice and store shard with ``shard_slices``)."""
     if period <= 0:
         raise ValueError("period must be positive")
     register(spark)
@@ -154,6 +164,7 @@ def source_time_sliced(
         .option("period", str(int(period)))
         .option("page_size", str(int(page_size)))
         .option("ranges", json.dumps([list(r) for r in ranges or []]))
+        .option("shard_slices", str(bool(shard_slices)).lower())
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

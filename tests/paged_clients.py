@@ -18,14 +18,19 @@ class MemoryStore:
         self.fail_page = int(options.get("fail_page", -1))
         self.closed_marker = options.get("closed_dir")
         self.pages = 0
+        self.sharded = options.get("sharded", "false") == "true"
 
-    def search(self, ranges, columns, limit, token=None):
+    def splits(self):
+        return ["even", "odd"] if self.sharded else [None]
+
+    def search(self, ranges, columns, limit, token=None, split=None):
         if self.pages == self.fail_page:
             raise OSError("store unavailable")
         self.pages += 1
         keep = [
             r for r in self.rows
             if all(r.get(c) is not None and (lo is None or r[c] >= lo) and (hi is None or r[c] < hi) for c, lo, hi in ranges)
+            and (split is None or (r["pk"] % 2 == 0) == (split == "even"))
         ]
         keep.sort(key=lambda r: r["pk"])
         start = int(token or 0)

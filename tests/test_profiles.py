@@ -47,6 +47,15 @@ def test_pages_and_boundaries(spark, n, tmp_path):
     assert len(os.listdir(closed)) == 2  # one client per slice, each closed
 
 
+def test_sharded_slices_give_the_same_rows(spark, tmp_path):
+    # One slice holds most rows; sharding spreads it over two read units.
+    rows = [{"pk": i, "save_time": 5 if i % 4 else 700, "attributes": None} for i in range(300)]
+    plain = _memory_scan(spark, rows, 0, 1000, 500, sharded="true")
+    sharded = _memory_scan(spark, rows, 0, 1000, 500, sharded="true", shard_slices="true")
+    assert plain.rdd.getNumPartitions() == 2 and sharded.rdd.getNumPartitions() == 4
+    assert sorted(r.pk for r in sharded.collect()) == sorted(r.pk for r in plain.collect()) == list(range(300))
+
+
 @pytest.mark.parametrize("fail_page", [0, 2])
 def test_failed_page_fails_the_read(spark, fail_page, tmp_path):
     rows = [{"pk": i, "save_time": i, "attributes": None} for i in range(450)]
