@@ -5,8 +5,10 @@ Every round ends by writing its state as a table in the session's shared folder
 plans do not grow with the number of rounds, and a lost executor only costs the
 current round.  (Chained ``DataFrame.checkpoint()`` calls were measured to make each
 round's planning time double, so they are not used here.)  Only the changing side -
-the active vertices and their messages - is joined against the edge table; the
-per-vertex state is rewritten once per round.
+the active vertices and their messages - is joined against the edge table.  For
+large inputs the tables are bucketed so that the edges and the per-vertex state are
+read in place, and a Pregel superstep writes only the vertices it updated (see
+:func:`graph_pregel`).
 """
 
 from __future__ import annotations
