@@ -107,7 +107,10 @@ def label_report_daily_backfill(
     rows only.  Returns the range's rows read back.
     """
     daily = label_report_daily(articles, first_day, last_day, k)
-    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    # One writer per day: a day's report is small, and this gives one file per day
+    # instead of one per task and day.
+    writer = daily.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("date").parquet(path)
     back = articles.sparkSession.read.schema(REPORT_SCHEMA).parquet(path)
     lo, hi = f"{first_day.isoformat()} 00:00:00", f"{last_day.isoformat()} 00:00:00"
     return back.where((F.col("date") >= lo) & (F.col("date") <= hi)).select(*REPORT_COLUMNS)
