@@ -109,9 +109,20 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 
 
 def read_last_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of the highest batch id written by :func:`batch_snapshot_writer`."""
-    batches = read_batches(spark, folder, schema)
-    last = batches.agg(F.max("batch")).first()[0]
-    if last is None:
+    """The rows of the highest batch id written by :func:`batch_snapshot_writer`.
+
+    The batch ids are read from the folder names, so no snapshot is scanned to find
+    the last one."""
+    root = folder.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
+                ids.append(int(name.split("=", 1)[1]))
+    if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/batch={last}")
+    return spark.read.schema(schema).parquet(f"{root}/batch={max(ids)}")
