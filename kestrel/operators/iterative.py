@@ -86,9 +86,10 @@ def graph_connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
     the graph's diameter.
     """
     steps = StepTables(g.edges.sparkSession, "components")
-    current = steps.write(_with_star_flag(_undirected(g.edges)), partition_by="unsettled")
+    # The input pairs are not tested: the first round always runs.
+    current = steps.write(_undirected(g.edges))
     for done in range(max_rounds + 1):
-        if not steps.has_rows(current, "unsettled"):
+        if done > 0 and not steps.has_rows(current, "unsettled"):
             break
         if done == max_rounds:
             raise NotConvergedError(f"connected components did not settle in {max_rounds} rounds")
