@@ -22,8 +22,14 @@ from pyspark.sql import types as T
 
 
 def _fs_and_path(uri: str):
+    """The Arrow file system for a folder URI.  Row writers run in Python workers,
+    so they reach shared storage through Arrow; Hadoop's ``s3a://`` and ``s3n://``
+    spellings of S3 are mapped to Arrow's ``s3://``."""
     from pyarrow import fs
 
+    for hadoop_scheme in ("s3a://", "s3n://"):
+        if uri.startswith(hadoop_scheme):
+            uri = "s3://" + uri[len(hadoop_scheme) :]
     return fs.FileSystem.from_uri(uri)
 
 
