@@ -12,9 +12,17 @@ import pyarrow.compute as pc
 import pyarrow.dataset as ds
 
 
+def _arrow_uri(path: str) -> str:
+    """Hadoop's ``s3a://`` / ``s3n://`` spellings of S3 as Arrow's ``s3://``."""
+    for hadoop_scheme in ("s3a://", "s3n://"):
+        if path.startswith(hadoop_scheme):
+            return "s3://" + path[len(hadoop_scheme) :]
+    return path
+
+
 class ParquetStoreClient:
     def __init__(self, path: str, order_by: str | None = None):
-        self.dataset = ds.dataset(path, format="parquet")
+        self.dataset = ds.dataset(_arrow_uri(path), format="parquet")
         self.order_by = order_by
         self._cache_key = None
         self._rows = None
