@@ -145,6 +145,8 @@ def test_plan_has_no_python_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(create_time), GreaterThanOrEqual(create_time," in plan
     scan = [ln for ln in plan.splitlines() if "ReadSchema" in ln]
     assert scan and all("title" not in ln for ln in scan)
+    # Each label text is parsed by the two wrappers of the strict parser, no more.
+    assert plan.count("from_json") == 2
 
 
 def test_report_survives_repartitioning(spark):
