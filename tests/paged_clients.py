@@ -11,7 +11,9 @@ SCHEMA = pa.schema([("pk", pa.int64()), ("save_time", pa.int64()), ("attributes"
 
 
 class MemoryStore:
-    """Serves rows given as JSON in the options; can fail on a chosen page number."""
+    """Serves rows given as JSON in the options; can fail on a chosen page number.
+
+    The rows and the failures are made up for the tests."""
 
     def __init__(self, options):
         self.rows = json.loads(options["rows"])

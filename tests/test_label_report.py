@@ -17,6 +17,7 @@ AS_OF = 1705363200  # 2024-01-16 00:00 UTC
 
 
 def small_articles(spark):
+    # Made-up articles for the test, including deliberately malformed label text.
     rows = [
         ("d1", "movie", 100, '["a","b"]', 1705276800),
         ("d2", "news_entertainme", 50, '[" a","c"]', 1705300000),
@@ -51,6 +52,7 @@ def test_small_report(spark):
 
 
 def test_strict_label_parsing(spark):
+    # Made-up label texts, several of them deliberately malformed.
     cases = {
         '["a","b"]': ["a", "b"],
         "[]": [],
