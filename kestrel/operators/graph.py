@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 DEFAULT_VERTEX = {"name": "John Doe", "role": "Missing"}
 
 
+def splittable(df: DataFrame) -> DataFrame:
+    """``df`` without the partitioning it has by a key, for a join with a skewed table.
+
+    Spark joins an aggregated table where it lies and moves only the other side, which
+    then can't be split at a frequent key.  With both sides moved for the join, adaptive
+    execution splits such a key over several tasks.
+    """
+    return df.hint("rebalance")
+
+
 class Graph(NamedTuple):
     vertices: DataFrame
     edges: DataFrame

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.graph import Graph
+from kestrel.operators.graph import Graph, splittable
 from kestrel.session import StepTables, input_bytes
 
 
@@ -50,13 +50,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     low = both.groupBy("x").agg(F.least(F.col("x"), F.min("y")).alias("m"))
     # Duplicates are left in: the small-star step is insensitive to them and
     # removes them with its own final distinct.
-    return both.join(low, "x").where(F.col("y") > F.col("x")).select(F.col("y").alias("u"), F.col("m").alias("v"))
+    joined = both.join(splittable(low), "x").where(F.col("y") > F.col("x"))
+    return joined.select(F.col("y").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link x and its smaller neighbours to the smallest of them."""
     low = e.groupBy("u").agg(F.min("v").alias("m"))
-    moved = e.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = e.join(splittable(low), "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
 
 
@@ -67,16 +68,15 @@ def _with_star_flag(e: DataFrame) -> DataFrame:
     somebody's child.  When no pair is unsettled, every component is one star whose
     centre is its smallest id, which is exactly the fixed point of the two steps.
     """
-    # A counted aggregate joined back (not a window): partial aggregation and
-    # skew-join splitting both still apply when one vertex has many pairs.
-    parents = e.groupBy("u").agg(F.count(F.lit(1)).alias("_parents"))
+    parents = splittable(e.groupBy("u").agg(F.count(F.lit(1)).alias("_parents")))
     children = parents.select(F.col("u").alias("_child"))
     flagged = e.join(parents, "u").join(children, F.col("v") == F.col("_child"), "left")
     return flagged.select("u", "v", ((F.col("_parents") > 1) | F.col("_child").isNotNull()).alias("unsettled"))
 
 
-def graph_connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
-    """``(id, component)``: the smallest id of each vertex's weakly connected component.
+def component_labels(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``(id, component)`` for every id of ``pairs(src, dst)`` that isn't its component's
+    smallest, which is ``component``.
 
     Each round is one large-star and one small-star step over the current pair set,
     written as one table split by the star test of :func:`_with_star_flag`; the loop
@@ -85,9 +85,9 @@ def graph_connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
     minimum.  The number of rounds grows with log^2 of the vertex count, not with
     the graph's diameter.
     """
-    steps = StepTables(g.edges.sparkSession, "components")
+    steps = StepTables(pairs.sparkSession, "components")
     # The input pairs are not tested: the first round always runs.
-    current = steps.write(_undirected(g.edges))
+    current = steps.write(_undirected(pairs))
     for done in range(max_rounds + 1):
         if done > 0 and not steps.has_rows(current, "unsettled"):
             break
@@ -97,9 +97,14 @@ def graph_connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
         nxt = steps.write(_with_star_flag(_small_star(_large_star(pairs))), partition_by="unsettled")
         steps.drop(current)
         current = nxt
-    parent = current.select("u", F.col("v").alias("p"))
-    labelled = g.vertices.select("id").join(parent, F.col("id") == F.col("u"), "left")
-    return labelled.select("id", F.coalesce(F.col("p"), F.col("id")).alias("component"))
+    return current.select(F.col("u").alias("id"), F.col("v").alias("component"))
+
+
+def graph_connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
+    """``(id, component)``: the smallest id of each vertex's weakly connected component."""
+    labels = component_labels(g.edges, max_rounds)
+    labelled = g.vertices.select("id").join(labels, "id", "left")
+    return labelled.select("id", F.coalesce("component", "id").alias("component"))
 
 
 # ---------------------------------------------------------------------------
