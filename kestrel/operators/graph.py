@@ -3,8 +3,8 @@
 A :class:`Graph` is ``vertices(id, ...)`` with unique ids and ``edges(src, dst, ...)``.
 Everything is written with joins and aggregations, so Spark partitions the work by
 vertex id; nothing is collected to the driver.  High-degree vertices are handled by
-the map-side partial aggregation of ``groupBy`` and by adaptive execution's skew-join
-splitting, not by any per-key Python code.
+the map-side partial aggregation of ``groupBy`` and, in joins with :func:`splittable`
+tables, by adaptive execution, which splits a frequent key over several tasks.
 """
 
 from __future__ import annotations
@@ -33,29 +33,30 @@ class Graph(NamedTuple):
     edges: DataFrame
 
 
+def smallest_attributes(vertices: DataFrame) -> DataFrame:
+    """One row per id: its smallest attribute tuple (first attribute first, NULL lowest)."""
+    attrs = [c for c in vertices.columns if c != "id"]
+    best = vertices.groupBy("id").agg(F.min(F.struct(*attrs) if attrs else F.lit(True)).alias("a"))
+    return best.select("id", *[F.col("a").getField(c).alias(c) for c in attrs])
+
+
+def _filled(known: Column, column: str, kind, default: dict) -> Column:
+    return F.when(known.isNull(), F.lit(default.get(column)).cast(kind)).otherwise(F.col(column)).alias(column)
+
+
 def graph_build(vertices: DataFrame, edges: DataFrame, default: dict | None = None) -> Graph:
     """One vertex per id of ``vertices`` and of the edge endpoints; edges as given.
 
-    An id listed several times keeps its smallest attribute tuple (first attribute
-    first, NULL below any value); an id found only in edges gets ``default``.  Done
-    as a single aggregation by id over vertex rows and endpoint ids, so the
-    partial aggregation collapses repeated endpoints before the shuffle.
+    An id listed several times keeps its smallest attributes; an id found only in edges
+    gets ``default``.  The endpoints are reduced to distinct ids before they meet the
+    listed vertices.
     """
     default = DEFAULT_VERTEX if default is None else default
-    attrs = [c for c in vertices.columns if c != "id"]
-    attr_struct = F.struct(*[F.col(c) for c in attrs]) if attrs else F.lit(True)
-    listed = vertices.select("id", attr_struct.alias("a"))
-    null_attrs = F.lit(None).cast(listed.schema["a"].dataType)
-    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
-    rows = listed.unionByName(ends.select("id", null_attrs.alias("a")))
-    best = rows.groupBy("id").agg(F.min("a").alias("a"))
-    cols = [
-        F.when(F.col("a").isNull(), F.lit(default.get(c)).cast(vertices.schema[c].dataType))
-        .otherwise(F.col("a").getField(c))
-        .alias(c)
-        for c in attrs
-    ]
-    return Graph(best.select("id", *cols), edges)
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("_end")).distinct()
+    listed = smallest_attributes(vertices)
+    joined = listed.join(ends, F.col("id") == F.col("_end"), "full")
+    kept = [_filled(F.col("id"), c, vertices.schema[c].dataType, default) for c in listed.columns if c != "id"]
+    return Graph(joined.select(F.coalesce("id", "_end").alias("id"), *kept), edges)
 
 
 def graph_filter_vertices(g: Graph, pred: Column) -> DataFrame:
@@ -75,13 +76,21 @@ def graph_out_degrees(g: Graph) -> DataFrame:
     return g.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
 
-def graph_triplets(g: Graph, vertex_cols: list[str] | None = None) -> DataFrame:
-    """Every edge with its source's and destination's attributes (``src_*``, ``dst_*``)."""
+def graph_triplets(g: Graph, vertex_cols: list[str] | None = None, default: dict | None = None) -> DataFrame:
+    """Every edge with its source's and destination's attributes (``src_*``, ``dst_*``).
+
+    An endpoint that isn't among the vertices gets ``default``, so listed vertices with
+    unique ids are enough; the graph needn't be built first."""
+    default = DEFAULT_VERTEX if default is None else default
     cols = vertex_cols or [c for c in g.vertices.columns if c != "id"]
-    src = g.vertices.select(F.col("id").alias("_s"), *[F.col(c).alias(f"src_{c}") for c in cols])
-    dst = g.vertices.select(F.col("id").alias("_d"), *[F.col(c).alias(f"dst_{c}") for c in cols])
-    joined = g.edges.join(src, g.edges["src"] == src["_s"], "inner").join(dst, F.col("dst") == dst["_d"], "inner")
-    return joined.drop("_s", "_d")
+    joined, filled = g.edges, []
+    for end in ("src", "dst"):
+        named = splittable(g.vertices).select(F.col("id").alias(f"_{end}"), *[F.col(c).alias(f"{end}_{c}") for c in cols])
+        joined = joined.join(named, F.col(end) == F.col(f"_{end}"), "left")
+        for c in cols:
+            missing = F.lit(default.get(c)).cast(g.vertices.schema[c].dataType)
+            filled.append(F.when(F.col(f"_{end}").isNull(), missing).otherwise(F.col(f"{end}_{c}")).alias(f"{end}_{c}"))
+    return joined.select(*g.edges.columns, *filled)
 
 
 def graph_aggregate_messages(g: Graph, message: Column, agg, to: str = "dst", alias: str = "msg") -> DataFrame:

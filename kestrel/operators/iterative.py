@@ -5,10 +5,7 @@ Every round ends by writing its state as a table in the session's shared folder
 plans do not grow with the number of rounds, and a lost executor only costs the
 current round.  (Chained ``DataFrame.checkpoint()`` calls were measured to make each
 round's planning time double, so they are not used here.)  Only the changing side -
-the active vertices and their messages - is joined against the edge table.  For
-large inputs the tables are bucketed so that the edges and the per-vertex state are
-read in place, and a Pregel superstep writes only the vertices it updated (see
-:func:`graph_pregel`).
+the active vertices and their messages - is joined against the edge table.
 """
 
 from __future__ import annotations
@@ -19,11 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import Graph, splittable
-from kestrel.session import StepTables, input_bytes
-
-
-# Edge inputs above this size get the large-graph layout of graph_pregel.
-BUCKETED_LAYOUT_BYTES = 1 << 30
+from kestrel.session import StepTables
 
 
 class NotConvergedError(RuntimeError):
@@ -135,8 +128,6 @@ def graph_pregel(
     send: Callable[[Column, Column, DataFrame], Column],
     merge: Callable[[Column], Column],
     max_iter: int = 1000,
-    large_graph: bool | None = None,
-    compact_every: int = 8,
 ) -> DataFrame:
     """Vertex-centric iteration; returns ``(id, value)``.
 
@@ -152,35 +143,18 @@ def graph_pregel(
     :class:`NotConvergedError` if messages are still flowing after ``max_iter``
     supersteps.
 
-    Two layouts give the same result.  ``large_graph`` (by default: edges read from
-    more than ``BUCKETED_LAYOUT_BYTES`` of files) stores edges bucketed by source and
-    vertex tables bucketed by id, with as many buckets as shuffle partitions, and
-    keeps per-superstep work proportional to the frontier: a base table plus one
-    small table per superstep with the vertices updated in it, values looked up only
-    for message receivers, and the updates folded into a new base every
-    ``compact_every`` supersteps.  Small graphs rewrite one vertex table per
-    superstep instead, which costs fewer Spark stages when every join is broadcast.
-    Either way a superstep's updated vertices are written split by an ``active``
-    flag, so an empty frontier is seen from a directory listing, not a Spark job.
+    Each superstep joins the edges once with the vertices updated in the last one and
+    writes the vertex table anew, split by an ``active`` flag, so an empty frontier is
+    seen from a directory listing, not a Spark job.
     """
     steps = StepTables(g.vertices.sparkSession, "pregel")
-    if large_graph is None:
-        large_graph = input_bytes(g.edges) > BUCKETED_LAYOUT_BYTES
+    edges = steps.write(g.edges)
     start = g.vertices.select("id", update(initial, initial_message).alias("value"))
-    args = (steps, update, send, merge, max_iter)
-    if large_graph:
-        return _pregel_frontier(start, steps.write(g.edges, bucket_by="src"), *args, compact_every)
-    return _pregel_rewrite(start, steps.write(g.edges), *args)
-
-
-def _pregel_rewrite(start, edges, steps, update, send, merge, max_iter) -> DataFrame:
     values = steps.write(start.withColumn("active", F.lit(True)), partition_by="active")
-    for step in range(max_iter + 1):
-        messages = _messages(values.where("active"), edges, values, send, merge)
-        if step == max_iter:
-            if messages.isEmpty():
-                return values.select("id", "value")
+    for _ in range(max_iter):
+        if not steps.has_rows(values, "active"):
             break
+        messages = splittable(_messages(values.where("active"), edges, values, send, merge))
         received = F.col("_msg").isNotNull()
         values = steps.replace(
             values,
@@ -191,67 +165,19 @@ def _pregel_rewrite(start, edges, steps, update, send, merge, max_iter) -> DataF
             ),
             partition_by="active",
         )
-        if not steps.has_rows(values, "active"):
-            return values.select("id", "value")
-    raise NotConvergedError(f"pregel still sending messages after {max_iter} supersteps")
-
-
-def _pregel_frontier(start, edges, steps, update, send, merge, max_iter, compact_every) -> DataFrame:
-    base = steps.write(start, bucket_by="id")
-    updates: list[DataFrame] = []
-
-    def latest(ids: DataFrame | None) -> DataFrame:
-        """Current ``(id, value)`` of ``ids`` (all vertices when None)."""
-        known = base if ids is None else base.join(ids, "id", "left_semi")
-        if not updates:
-            return known
-        changed = updates[0]
-        for u in updates[1:]:
-            changed = changed.unionByName(u)
-        newest = changed.groupBy("id").agg(F.max_by("value", "step").alias("_new"))
-        return known.join(newest, "id", "left").select("id", F.coalesce(F.col("_new"), F.col("value")).alias("value"))
-
-    frontier, stale = base, None
-    for step in range(max_iter + 1):
-        receivers = latest(frontier.select("id").join(edges.select(F.col("src").alias("id"), "dst"), "id").select(F.col("dst").alias("id")))
-        messages = _messages(frontier, edges, receivers, send, merge)
-        if step == max_iter:
-            if messages.isEmpty():
-                break
+    else:
+        if steps.has_rows(values, "active") and not _messages(values.where("active"), edges, values, send, merge).isEmpty():
             raise NotConvergedError(f"pregel still sending messages after {max_iter} supersteps")
-        changed = messages.join(receivers, "id").select(
-            "id", update(F.col("value"), F.col("_msg")).alias("value"), F.lit(step).alias("step"), F.lit(True).alias("active")
-        )
-        written = steps.write(changed, partition_by="active", bucket_by="id")
-        if stale is not None:
-            steps.drop(stale)
-            stale = None
-        if not steps.has_rows(written, "active"):
-            steps.drop(written)
-            break
-        newest = written.select("id", "value", "step")
-        steps.alias(newest, written)
-        updates.append(newest)
-        frontier = written.select("id", "value")
-        if len(updates) >= compact_every:
-            compacted = steps.write(latest(None), bucket_by="id")
-            steps.drop(base)
-            for u in updates[:-1]:
-                steps.drop(u)
-            # The last update table is still the next superstep's frontier.
-            stale = updates[-1]
-            base, updates = compacted, []
-    if stale is not None:
-        steps.drop(stale)
-    return latest(None)
+    steps.drop(edges)
+    return values.select("id", "value")
 
 
 def graph_shortest_paths(
-    g: Graph, source: int, weight: str | None = "weight", max_iter: int = 1000, large_graph: bool | None = None
+    g: Graph, source: int | None, weight: str | None = "weight", max_iter: int = 1000
 ) -> DataFrame:
     """``(id, distance)``: least total weight of a directed path from ``source``.
 
-    0.0 for the source, +Infinity when unreachable or when ``source`` is not a vertex.
+    0.0 for the source, +Infinity when unreachable or when ``source`` is NULL or not a vertex.
     ``weight=None`` makes every edge cost 1.0 (hop counts).  Relaxation is strict, so
     with non-negative weights the loop ends after at most as many supersteps as
     the longest shortest path has edges; ``max_iter`` is the caller's bound.
@@ -263,13 +189,12 @@ def graph_shortest_paths(
     edges = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("_w").alias("_w"))
     result = graph_pregel(
         Graph(g.vertices.select("id"), edges),
-        initial=F.when(F.col("id") == F.lit(source), F.lit(0.0)).otherwise(inf),
+        initial=F.when(F.col("id") == F.lit(source).cast("long"), F.lit(0.0)).otherwise(inf),
         initial_message=inf,
         update=lambda value, m: F.least(value, m),
         send=lambda sv, dv, e: F.when(sv + F.col("_w") < dv, sv + F.col("_w")),
         merge=F.min,
         max_iter=max_iter,
-        large_graph=large_graph,
     )
     return result.select("id", F.col("value").alias("distance"))
 

@@ -27,7 +27,7 @@ def flag_bits_fold_job(spark: SparkSession, tables_dir: str, quarantine_dir: str
     """Fold the bits; rows with a NULL or out-of-range bit are written to ``quarantine_dir``."""
     masks, rejected = flag_bits_fold(read_table(spark, tables_dir, "flag_bits"))
     target = quarantine_dir or f"{run_folder(spark, 'flag_bits_fold')}/quarantine"
-    rejected.write.mode("append").parquet(target)
+    rejected.write.mode("overwrite").parquet(target)
     return masks
 
 

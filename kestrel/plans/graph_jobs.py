@@ -1,11 +1,10 @@
-"""Jobs over the people graph (``vertices``, ``edges``) and generated graphs."""
+"""Jobs over the people graph (``vertices``, ``edges``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.generators import graph_lognormal
 from kestrel.operators.graph import (
     DEFAULT_VERTEX,
     Graph,
@@ -14,13 +13,12 @@ from kestrel.operators.graph import (
     graph_mask,
     graph_subgraph,
     graph_triplets,
+    smallest_attributes,
 )
 from kestrel.operators.iterative import graph_connected_components, graph_shortest_paths, min_reaching_id
 from kestrel.sources.tables import read_table
 
 PLACEHOLDER_ROLE = DEFAULT_VERTEX["role"]
-# Source vertex of the shortest-path job on a generated log-normal graph.
-LOGNORMAL_SOURCE = 42
 
 
 def people_graph(spark: SparkSession, tables_dir: str) -> Graph:
@@ -50,7 +48,8 @@ def graph_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_triplets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = graph_triplets(people_graph(spark, tables_dir), ["name", "role"])
+    listed = smallest_attributes(read_table(spark, tables_dir, "vertices"))
+    t = graph_triplets(Graph(listed, read_table(spark, tables_dir, "edges")), ["name", "role"])
     return t.select("src", "dst", "relation", "weight", "src_name", "src_role", "dst_name", "dst_role")
 
 
@@ -111,14 +110,14 @@ def shortest_paths_job(spark: SparkSession, tables_dir: str, source: int | None
     """Weighted distances from ``source`` (default: the vertex with the most out-edges)."""
     g = people_graph(spark, tables_dir)
     src = busiest_source(g) if source is None else source
-    return graph_shortest_paths(g, -1 if src is None else src, "weight", max_iter)
+    return graph_shortest_paths(g, src, "weight", max_iter)
 
 
 def hop_distances_job(spark: SparkSession, tables_dir: str, source: int | None = None, max_iter: int = 10000) -> DataFrame:
     """Fewest directed edges from ``source`` (default: the vertex with the most out-edges)."""
     g = people_graph(spark, tables_dir)
     src = busiest_source(g) if source is None else source
-    return graph_shortest_paths(g, -1 if src is None else src, None, max_iter)
+    return graph_shortest_paths(g, src, None, max_iter)
 
 
 def vertex_index_sum_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,22 +134,6 @@ def vertex_program_iteration_job(spark: SparkSession, tables_dir: str, max_iter:
     return min_reaching_id(people_graph(spark, tables_dir), max_iter)
 
 
-def _generated_size(spark: SparkSession, tables_dir: str) -> int:
-    return read_table(spark, tables_dir, "vertices").select("id").distinct().count()
-
-
-def lognormal_graph_job(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
-    """Edges of a log-normal graph with as many vertices as the people graph lists."""
-    g = graph_lognormal(spark, _generated_size(spark, tables_dir), seed=seed)
-    return g.edges
-
-
-def lognormal_shortest_paths_job(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
-    """Hop distances from vertex 42 on a generated log-normal graph sized like the people graph."""
-    g = graph_lognormal(spark, max(_generated_size(spark, tables_dir), LOGNORMAL_SOURCE + 1), seed=seed)
-    return graph_shortest_paths(g, LOGNORMAL_SOURCE, None)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements that state the same results, used to test the jobs above.
 # ---------------------------------------------------------------------------

@@ -20,7 +20,7 @@ from kestrel.plans.label_report import (
     label_report,
     label_report_daily,
 )
-from kestrel.session import run_folder
+from kestrel.session import StepTables, run_folder
 from kestrel.sinks.batch import read_jdbc, sink_documents, sink_insert_into, sink_jdbc, sink_json
 from kestrel.sinks.catalog import catalog_create_table
 from kestrel.sources.tables import read_table
@@ -104,16 +104,24 @@ def label_report_daily_backfill(
     """Write the report of every day in the range into a table partitioned by ``date``.
 
     Partitions are overwritten dynamically, so rerunning a day replaces that day's
-    rows only.  Returns the range's rows read back.
+    rows only.  A day of the range that has no rows now is overwritten with none.
+    Returns the range's rows read back.
     """
-    daily = label_report_daily(articles, first_day, last_day, k)
-    # One writer per day: a day's report is small, and this gives one file per day
-    # instead of one per task and day.
-    writer = daily.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("date").parquet(path)
-    back = articles.sparkSession.read.schema(REPORT_SCHEMA).parquet(path)
+    spark = articles.sparkSession
     lo, hi = f"{first_day.isoformat()} 00:00:00", f"{last_day.isoformat()} 00:00:00"
-    return back.where((F.col("date") >= lo) & (F.col("date") <= hi)).select(*REPORT_COLUMNS)
+    in_range = (F.col("date") >= lo) & (F.col("date") <= hi)
+    steps = StepTables(spark, "label_report_days")
+    daily = steps.write(label_report_daily(articles, first_day, last_day, k))
+    # Few files for each day, but several tasks for a large one.
+    writer = daily.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("date").parquet(path)
+    back = spark.read.schema(REPORT_SCHEMA).parquet(path).where(in_range)
+    stale = back.select("date").distinct().join(daily.select("date").distinct(), "date", "left_anti").collect()
+    for row in stale:  # one for each day of the range at most
+        folder = f"{path.rstrip('/')}/date={row['date'].replace(':', '%3A')}"
+        daily.drop("date").limit(0).write.mode("overwrite").parquet(folder)
+    steps.drop(daily)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).where(in_range).select(*REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -142,6 +150,8 @@ def jdbc_settings(spark: SparkSession) -> tuple[str, dict]:
             if value:
                 props[key] = value
         return url, props
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError(f"set {JDBC_URL_CONF} to the database that the report is appended to")
     return f"jdbc:derby:memory:kestrel_{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 

@@ -3,9 +3,8 @@
 Jobs that persist intermediate results (graph iterations, sink read-backs, stream
 checkpoints) write below the folder the cluster names in ``spark.checkpoint.dir``.
 That folder must be on shared storage (HDFS, S3, ...) so that any executor can read
-what another wrote, and so a lost executor does not lose the data.  Only when the
-setting is absent (a local test session) is a fresh local folder created and
-registered in its place.
+what another wrote, and so a lost executor does not lose the data.  Only in a
+local session without the setting is a fresh local folder created in its place.
 """
 
 from __future__ import annotations
@@ -34,6 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local["):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="kestrel-checkpoint-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
@@ -58,59 +59,31 @@ class StepTables:
         self.spark = spark
         self.root = run_folder(spark, job)
         self._made: dict[int, str] = {}
-        self._tables: dict[str, str] = {}
-        self._dropped: set[str] = set()
         self._n = 0
 
-    def write(self, df, partition_by: str | None = None, bucket_by: str | None = None):
+    def write(self, df, partition_by: str | None = None):
         """Write ``df`` as the next step and return it read back.
 
         With ``partition_by`` (a boolean column) the step is split into
         ``<column>=true`` / ``<column>=false`` folders, so :meth:`has_rows` can tell
         whether any row had the flag set from a directory listing alone.
-
-        With ``bucket_by`` the step is stored as a bucketed table, hashed on that
-        column into as many buckets as the session's shuffle partitions.  Joins and
-        aggregations on the column then read it in place instead of shuffling it,
-        which is what lets an iteration join a large, unchanging table (the edges)
-        or a large state table round after round without moving it.
         """
         self._n += 1
         path = f"{self.root}/step-{self._n:05d}"
-        if bucket_by:
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            table = f"{self._database()}.step_{uuid.uuid4().hex}"
-            writer = df.repartition(buckets, bucket_by).write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.bucketBy(buckets, bucket_by).sortBy(bucket_by).option("path", path).saveAsTable(table)
-            out = self.spark.table(table).select(*df.columns)
-            self._tables[path] = table
-        else:
-            writer = df.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.parquet(path)
-            out = self.spark.read.schema(df.schema).parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
         self._made[id(out)] = path
         return out
 
-    def replace(self, old, df, partition_by: str | None = None, bucket_by: str | None = None):
+    def replace(self, old, df, partition_by: str | None = None):
         """Write ``df`` as the successor of ``old`` and delete ``old``'s folder."""
-        out = self.write(df, partition_by, bucket_by)
+        out = self.write(df, partition_by)
         self.drop(old)
         return out
 
-    def _database(self) -> str:
-        if not hasattr(self, "_db"):
-            self._db = "kestrel_steps"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._db}")
-        return self._db
-
-    def alias(self, derived, step) -> None:
-        """Let ``derived`` (a projection of ``step``) stand for the same folder."""
-        self._made[id(derived)] = self._made[id(step)]
-
     def has_rows(self, step, column: str) -> bool:
         """Whether the partitioned ``step`` holds any row with ``column`` true."""
         path = self._made[id(step)]
@@ -123,15 +96,9 @@ class StepTables:
 
     def drop(self, old) -> None:
         path = self._made.pop(id(old), None)
-        if path is None or path in self._dropped:
-            return
-        self._dropped.add(path)
-        table = self._tables.pop(path, None)
-        if table is not None:
-            # An external table: dropping it leaves the files, which are ours to delete.
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        fs, hpath = self._fs(path)
-        fs.delete(hpath, True)
+        if path is not None:
+            fs, hpath = self._fs(path)
+            fs.delete(hpath, True)
 
 
 _SHIPPED: set[str] = set()
@@ -167,15 +134,3 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
-
-
-def input_bytes(df) -> int:
-    """Total size of the files a DataFrame reads (0 for data not read from files)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total

@@ -38,17 +38,10 @@ DEFAULT_PAGE_SIZE = 100
 
 
 def time_slices(start: int, end: int, period: int) -> list[tuple[int, int]]:
-    """``[start, end)`` cut into full ``period`` slices plus a shorter tail if any remains."""
+    """Slices that cover ``[start, end)``: one begins every ``period``, none passes ``end``."""
     if period <= 0:
         raise ValueError("period must be positive")
-    out = []
-    lo = start
-    while lo + period <= end:
-        out.append((lo, lo + period))
-        lo += period
-    if lo < end:
-        out.append((lo, end))
-    return out
+    return [(low, min(low + period, end)) for low in range(start, end, period)]
 
 
 class StorePartition(InputPartition):

@@ -54,17 +54,3 @@ def source_documents(spark: SparkSession, options: dict, schema: T.StructType |
     path = opts.pop("path")
     reader = spark.read.options(**opts)
     return (reader.schema(schema) if schema is not None else reader).json(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan gave fewer partitions.
-
-    Meant for the point right before per-row-heavy work (JSON parsing, pair
-    explosion).  A large table already arrives in many splits and is returned as
-    is, so the extra shuffle only happens for inputs small enough to sit in a few
-    Parquet row groups.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -113,6 +113,20 @@ def stream_passthrough(sdf: DataFrame, folder: str, checkpoint: str, fmt: str =
     run_until_caught_up(sdf.writeStream.outputMode("append").format(fmt).option("path", folder), checkpoint)
 
 
+def _late_rows_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings in which each batch drops the rows that are
+    late by its own watermark.
+
+    By default Spark compares with the watermark of the batch before, which lets streams
+    chain several aggregations; these have only one."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    return session
+
+
 def _out(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return (output_dir or run_folder(spark, job)).rstrip("/")
 
@@ -122,7 +136,7 @@ def sliding_window_counts_job(
 ) -> DataFrame:
     """Update-mode windowed counts through the row writer; returns the final state."""
     out = _out(spark, "sliding_window_counts", output_dir)
-    raw = stream_source_messages(spark, source_options or table_stream_options(tables_dir, "messages"))
+    raw = stream_source_messages(_late_rows_session(spark), source_options or table_stream_options(tables_dir, "messages"))
     stream_output_update(sliding_window_counts_stream(raw), f"{out}/updates", f"{out}/checkpoint")
     emitted = read_row_writer_output(spark, f"{out}/updates", WINDOW_COUNT_SCHEMA)
     return latest_per_key(emitted, ["window_start", "value"], "epoch")
@@ -133,7 +147,7 @@ def sliding_window_counts_append_job(
 ) -> DataFrame:
     """Append-mode windowed counts: each window once, when the watermark closes it."""
     out = _out(spark, "sliding_window_counts_append", output_dir)
-    raw = stream_source_messages(spark, source_options or table_stream_options(tables_dir, "messages"))
+    raw = stream_source_messages(_late_rows_session(spark), source_options or table_stream_options(tables_dir, "messages"))
     stream_output_append(sliding_window_counts_stream(raw), f"{out}/windows", f"{out}/checkpoint")
     return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(f"{out}/windows")
 

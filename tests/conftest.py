@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -10,14 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="kestrel-tests-")
@@ -38,39 +29,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(scale_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in sorted(os.listdir(scale_dir)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(scale_dir, f)}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6) if not math.isinf(v) else v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]):
-    """Multiset equality of row tuples, doubles compared to 6 decimals."""
-    a = sorted((_norm(r) for r in actual), key=repr)
-    e = sorted((_norm(r) for r in expected), key=repr)
-    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"

@@ -12,7 +12,7 @@ from kestrel.plans import report_exports as rx
 from kestrel.sinks.catalog import catalog_create_table, catalog_show_tables, catalog_use_database, describe_query, sql_over_views
 from kestrel.sources.tables import read_table
 
-from conftest import assert_same_rows, duck, rows_of, tables
+from table_checks import assert_same_rows, duck, rows_of, tables
 
 OTHER_AS_OF = lr.DEFAULT_AS_OF + 3 * 86400
 

@@ -11,7 +11,7 @@ from kestrel.functions.labels import label_array
 from kestrel.plans import label_report as lr
 from kestrel.schemas import ARTICLES
 
-from conftest import assert_same_rows, duck, rows_of, tables
+from table_checks import assert_same_rows, duck, rows_of, tables
 
 AS_OF = 1705363200  # 2024-01-16 00:00 UTC
 
@@ -100,11 +100,8 @@ def test_reports_match_duckdb(spark, scale):
     for df, sql in checks:
         expected = con.execute(sql.format(**p)).fetchall()
         assert_same_rows(rows_of(df), expected)
-    # Millisecond create_time values land in years past 9999, which Python dates
-    # cannot hold, so days are compared as day numbers.
-    daily = lr.category_daily_impressions_job(spark, d).withColumn("day", F.unix_date("day"))
-    sql = "SELECT CAST(day - DATE '1970-01-01' AS INTEGER) AS day, * EXCLUDE (day) FROM (" + lr.CATEGORY_DAILY_IMPRESSIONS_DUCKDB + ")"
-    assert_same_rows(rows_of(daily), con.execute(sql).fetchall())
+    daily = lr.category_daily_impressions_job(spark, d)
+    assert_same_rows(rows_of(daily), con.execute(lr.CATEGORY_DAILY_IMPRESSIONS_DUCKDB).fetchall())
 
 
 def test_preview_is_ordered_prefix(spark):

@@ -10,7 +10,7 @@ import pytest
 from kestrel.plans import profiles as pr
 from kestrel.sources.paged_store import source_time_sliced, time_slices
 
-from conftest import assert_same_rows, duck, rows_of, tables
+from table_checks import assert_same_rows, duck, rows_of, tables
 
 MEMORY = "paged_clients:open_memory_store"
 
