@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.pieces import forget_pieces
+
 UNDETERMINED = "und"
 DIMENSIONS = 1024
 #: Letters are told apart by code point modulo this prime; slot 0 is what parts words.
@@ -115,6 +117,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget_pieces()
         for texts in batches:
             found = []
             for text in texts:

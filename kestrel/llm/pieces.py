@@ -149,6 +149,11 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+def forget_pieces() -> None:
+    """Free the memory that encoders of earlier jobs hold in this Python worker."""
+    piece_encoder.cache_clear()
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file ``name`` in ``folder``, or else in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.pieces import forget_pieces
+
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 WINDOW_WORDS = 16
 NGRAMS = (3, 4, 5)
 _PRIME = np.uint64(1099511628211)
-_MEMO_SIZE = 1 << 20
+_MEMO_SIZE = 1 << 18
 
 
 class ToxicityModel(NamedTuple):
@@ -165,7 +167,9 @@ def train(texts: list[str | None], toxic: list[int], seed: int = 5, epochs: tupl
             trainer.step([windows[j] for j in part], labels[part], rate)
     weights, bias = trainer.weights, float(trainer.bias[1] - trainer.bias[0])
     highest = np.array([_windows(s).max() for s in WordScores(weights).of(documents)]) + bias
-    scale, shift = _calibrate(highest, labels)
+    # Words never seen score 0; texts of such words count as harmless.
+    unseen = len(labels) // 200 + 1
+    scale, shift = _calibrate(np.append(highest, np.full(unseen, bias)), np.append(labels, np.zeros(unseen)))
     return ToxicityModel(weights.astype(np.float32), bias, scale, shift)
 
 
@@ -199,17 +203,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) ->
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """Probability (0 to 1) that the whole ``text`` is toxic; null and empty texts score
-    as a text of neutral words."""
+    """Probability (0 to 1) that the whole ``text`` is toxic; 0 for null and empty texts."""
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = WordScores(model.weights)
+        forget_pieces()
         for texts in batches:
             found: list[float] = []
             for i in range(0, len(texts), 256):
                 parted = [words_of(t.as_py()) for t in texts[i : i + 256]]
-                found += [_windows(s).max() + model.bias for s in memo.of(parted)]
-            yield pa.array(_sigmoid(np.array(found) * model.scale + model.shift))
+                found += [_windows(s).max() + model.bias if len(s) else -np.inf for s in memo.of(parted)]
+            logits = np.array(found)
+            scores = _sigmoid(np.where(np.isfinite(logits), logits, 0) * model.scale + model.shift)
+            yield pa.array(np.where(np.isfinite(logits), scores, 0.0))
 
     return score(text)
