@@ -213,3 +213,43 @@ def min_reaching_id(g: Graph, max_iter: int = 1000) -> DataFrame:
         max_iter=max_iter,
     )
     return result.select("id", F.col("value").alias("min_reaching_id"))
+
+
+# ---------------------------------------------------------------------------
+# Influence (PageRank)
+# ---------------------------------------------------------------------------
+
+
+def graph_influence(g: Graph, damping: float = 0.85, accuracy: float = 5e-4, max_rounds: int = 300) -> DataFrame:
+    """``(id, influence)``: who links to a vertex, and how influential those are.
+
+    Solves ``x(v) = 1 - damping + damping * sum(x(u) / links leaving u)`` over all links
+    from any u to v and scales the values to a mean of 1.  Every row of the edges is a link.
+
+    Once no value changes by more than ``accuracy * (1 - damping) / (1 + accuracy)`` in a
+    round, every value is within that relative ``accuracy`` of the solution: the values times
+    ``1 + accuracy`` then only fall under a further round and those times ``1 - accuracy``
+    only rise, so the solution lies between.  Raises :class:`NotConvergedError` if that takes
+    more than ``max_rounds`` rounds.
+    """
+    steps = StepTables(g.vertices.sparkSession, "influence")
+    links = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    leaving = splittable(g.edges.groupBy("src").agg(F.count(F.lit(1)).alias("leaving")))
+    shares = steps.write(links.join(leaving, "src").select("src", "dst", (damping * F.col("links") / F.col("leaving")).alias("share")))
+    limit = accuracy * (1 - damping) / (1 + accuracy)
+    values = steps.write(g.vertices.select("id", F.lit(1.0).alias("value"), F.lit(True).alias("moving")), partition_by="moving")
+    for _ in range(max_rounds):
+        if not steps.has_rows(values, "moving"):
+            break
+        sent = shares.join(values.select(F.col("id").alias("src"), "value"), "src")
+        received = sent.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("value")).alias("received"))
+        following = values.join(received, "id", "left").select(
+            "id", F.col("value").alias("before"), (1 - damping + F.coalesce("received", F.lit(0.0))).alias("value")
+        )
+        moved = following.select("id", "value", (F.abs(F.col("value") - F.col("before")) > limit).alias("moving"))
+        values = steps.replace(values, moved, partition_by="moving")
+    if steps.has_rows(values, "moving"):
+        raise NotConvergedError(f"influence did not settle in {max_rounds} rounds")
+    steps.drop(shares)
+    mean = values.agg(F.avg("value")).first()[0]
+    return values.select("id", (F.col("value") / F.lit(mean)).alias("influence"))

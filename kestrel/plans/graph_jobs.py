@@ -15,7 +15,7 @@ from kestrel.operators.graph import (
     graph_triplets,
     smallest_attributes,
 )
-from kestrel.operators.iterative import graph_connected_components, graph_shortest_paths, min_reaching_id
+from kestrel.operators.iterative import graph_connected_components, graph_influence, graph_shortest_paths, min_reaching_id
 from kestrel.sources.tables import read_table
 
 PLACEHOLDER_ROLE = DEFAULT_VERTEX["role"]
@@ -120,6 +120,11 @@ def hop_distances_job(spark: SparkSession, tables_dir: str, source: int | None =
     return graph_shortest_paths(g, src, None, max_iter)
 
 
+def person_influence_ranks_job(spark: SparkSession, tables_dir: str, max_rounds: int = 300) -> DataFrame:
+    """Influence of every person, 1 on average."""
+    return graph_influence(people_graph(spark, tables_dir), max_rounds=max_rounds)
+
+
 def vertex_index_sum_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index A = rows per listed id; B = incoming weights; A joined to sum(B) by id, a + b."""
     vertices = read_table(spark, tables_dir, "vertices")
