@@ -5,10 +5,14 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import profiles as pr
 from kestrel.sources.paged_store import source_time_sliced, time_slices
+from kestrel.sources.parquet_store import ParquetStoreClient
 
 from table_checks import assert_same_rows, duck, rows_of, tables
 
@@ -104,3 +108,32 @@ def test_side_effect_runs_per_row(spark):
     d = tables("sf0.01")
     rows = pr.time_sliced_scan(spark, pr.PARQUET_CLIENT, pr.parquet_store_options(d), pr.DEFAULT_START_MS, pr.DEFAULT_END_MS, on_row=bump)
     assert acc.value == rows.count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_typed_load_matches_duckdb(spark, scale, tmp_path):
+    d = tables(scale)
+    seen = spark.sparkContext.accumulator(0)
+    got = pr.profile_typed_load_job(spark, d, str(tmp_path), on_row=lambda row: seen.add(1))
+    expected = f"SELECT * REPLACE (epoch_us(saved_at) AS saved_at) FROM ({pr.PROFILE_TYPED_LOAD_DUCKDB})"
+    rows = rows_of(got.withColumn("saved_at", F.unix_micros("saved_at")))
+    assert_same_rows(rows, duck(d).execute(expected).fetchall())
+    assert seen.value == len(rows)
+    unread = "SELECT pk, map_extract(attributes, 'follower_count')[1] AS t FROM profile_rows WHERE t IS NOT NULL AND NOT regexp_full_match(t, '[0-9]{1,18}')"
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/follower_quarantine")), duck(d).execute(unread).fetchall())
+
+
+def test_store_client_pages_without_loss(tmp_path):
+    """Pages of a filtered scan over two files, in turn and from a token alone."""
+    for part in range(2):
+        pq.write_table(pa.table({"pk": range(part * 20_000, part * 20_000 + 20_000), "x": [part] * 20_000}), tmp_path / f"{part}.parquet")
+    client = ParquetStoreClient(str(tmp_path))
+    ranges, token, found = [("pk", 5, 39_995)], None, []
+    while True:
+        page, token = client.search(ranges, ["pk"], 997, token)
+        found += page["pk"].to_pylist()
+        if token is None:
+            break
+    assert found == list(range(5, 39_995))
+    again, _ = ParquetStoreClient(str(tmp_path)).search(ranges, ["pk"], 10, "30000")
+    assert again["pk"].to_pylist() == list(range(30_005, 30_015))
