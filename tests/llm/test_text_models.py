@@ -78,6 +78,20 @@ def test_benchmark_items_are_found_reworded(spark):
     assert table.where(F.size(benchmark_hits(F.col("text"), nothing)) > 0).count() == 0
 
 
+def test_a_widely_held_benchmark_item_is_found_everywhere(spark):
+    names = random.Random(4)
+    vocabulary = ["".join(names.choices("abcdefghijklmnoprstuvz", k=7)) for _ in range(8000)]
+    items = [names.sample(vocabulary, 30) for _ in range(200)]
+    docs = []
+    for i in range(300):
+        words = names.choices(vocabulary, k=120)
+        docs.append((i, " ".join(words[:50] + items[0] * (i % 3 == 0) + words[50:])))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    index = index_benchmark(table, spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    hits = table.select("doc_id", F.explode(benchmark_hits(F.col("text"), index)).alias("h")).select("doc_id", "h.item_id")
+    assert sorted(map(tuple, hits.collect())) == [(i, 0) for i in range(0, 300, 3)]
+
+
 @pytest.mark.parametrize(
     ("text", "labels"),
     [
