@@ -4,7 +4,8 @@ A word's vector is the mean of the embeddings of its character n-grams and of th
 itself, so a misspelt insult lies close to the word it hides.  A window of some words is
 the mean of its words' vectors, and a linear softmax over it gives the window's score.  A
 text scores as its most toxic window: one insult counts the same in a long text as in a
-short one.  Training starts with windows as long as the texts and goes on with the window
+short one.  Longer strings than any word, as in scripts without spaces, are cut into
+overlapping parts that count as words.  Training starts with windows as long as the texts and goes on with the window
 of each text that scores highest.
 """
 
@@ -24,6 +25,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 WINDOW_WORDS = 16
 NGRAMS = (3, 4, 5)
+#: Longer words are cut into parts of ``PART_LETTERS``, each starting halfway through the last.
+LONGEST_WORD, PART_LETTERS = 100, 16
 _PRIME = np.uint64(1099511628211)
 _MEMO_SIZE = 1 << 18
 
@@ -60,10 +63,6 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (mixed >> np.uint64(64 - 17)).astype(np.int64)
 
 
-def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
-
-
 def _core(word: str) -> str:
     """The word without marks around it; a word of marks only stays as it is."""
     start, end = 0, len(word)
@@ -74,10 +73,24 @@ def _core(word: str) -> str:
     return word[start:end] or word
 
 
+def words_of(text: str | None) -> list[str]:
+    words = (text or "").lower().split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [part for word in words for part in _word_parts(word)]
+
+
+def _word_parts(word: str) -> list[str]:
+    if len(word) <= LONGEST_WORD or len(core := _core(word)) <= LONGEST_WORD:
+        return [word]
+    step = PART_LETTERS // 2
+    return [core[i : i + PART_LETTERS] for i in range(0, len(core) - step, step)]
+
+
 def _word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
     scores = np.zeros(len(words))
     for i in range(0, len(words), 20_000):
-        owner, bucket = subwords([_core(w)[:100] for w in words[i : i + 20_000]])
+        owner, bucket = subwords([_core(w) for w in words[i : i + 20_000]])
         n = np.bincount(owner)
         scores[i : i + len(n)] = np.bincount(owner, weights=weights[bucket]) / n
     return scores
@@ -126,7 +139,7 @@ class _Trainer:
 
     def step(self, windows: list[list[str]], labels: np.ndarray, rate: float) -> None:
         number: dict[str, int] = {}
-        token = np.array([number.setdefault(_core(w)[:100], len(number)) for x in windows for w in x])
+        token = np.array([number.setdefault(_core(w), len(number)) for x in windows for w in x])
         words = list(number)
         lengths = np.array([len(x) for x in windows])
         owner, bucket = subwords(words)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.llm import license_scan
 from kestrel.llm.decontamination import benchmark_hits, common_subsequence, index_benchmark
 from kestrel.llm.language import fit_languages, identify_language
-from kestrel.llm.toxicity import fit_toxicity, toxicity_score
+from kestrel.llm.toxicity import WordScores, fit_toxicity, toxicity_score, train, words_of
 
 WORDS = {
     "en": "the river runs through green hills and every morning people walk along its quiet banks".split(),
@@ -56,6 +56,17 @@ def test_toxicity_finds_unseen_misspellings(spark):
     assert docs.select(F.max(toxicity_score(F.col("text"), untrained))).first()[0] < 0.01
 
 
+def test_toxicity_reads_texts_without_spaces_to_the_end():
+    # Made-up texts; "blorgface" stands for an insult.
+    texts = [made_up_text("en", i, 80) + " blorgface" * (i % 3 == 0) for i in range(300)]
+    scores = WordScores(train(texts, [int(i % 3 == 0) for i in range(300)]).weights)
+    clean = made_up_text("en", 999, 300).replace(" ", "")
+    highest = lambda text: max(scores.of([words_of(text)])[0])
+    for place in (0, 50, 101, 700, len(clean)):
+        assert highest(clean[:place] + "blorgface" + clean[place:]) > 2 * max(0, highest(clean)) + 0.1
+    assert words_of("a" * 100 + " b") == ["a" * 100, "b"]
+
+
 def test_common_subsequence():
     assert common_subsequence(list(b"abcbdab"), list(b"bdcaba")) == 4
     assert common_subsequence([1], []) == 0
