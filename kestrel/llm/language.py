@@ -131,3 +131,20 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
             yield pa.array(found, kind)
 
     return identify(text)
+
+
+def lowest_scores(labelled: DataFrame, model: LanguageModel, share: float, texts_per_language: int = 1000) -> dict[str, float]:
+    """The score that all but ``share`` of each language's own texts reach under ``model``.
+
+    About ``texts_per_language`` texts of each language in ``labelled(doc_id, text, lang)``
+    are scored, chosen by a hash of doc_id; those taken for another language don't count.
+    """
+    known = labelled.where(F.col("lang").isin(model.languages))
+    sizes = known.groupBy("lang").count().collect()
+    if not sizes:
+        return {}
+    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["count"]))])
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    sample = known.where(draw < F.element_at(shares, F.col("lang")))
+    own = sample.select("lang", identify_language(F.col("text"), model).alias("found")).where(F.col("found.lang") == F.col("lang"))
+    return {r["lang"]: r["lowest"] for r in own.groupBy("lang").agg(F.percentile_approx("found.score", share).alias("lowest")).collect()}

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kestrel.llm import queries, simhash
 from kestrel.llm.embedding_dups import embedding_components
 from kestrel.llm.packing import first_fit_decreasing, pack_pieces, tokenised_pieces
@@ -136,3 +137,13 @@ def test_url_rules_match_brute_force(spark):
     judged = judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
     got = Counter((r.page_id, r.host, r.path, r.rule, r.verdict) for r in judged.collect())
     assert got == Counter((i, *expected(u)) for i, u in [*enumerate(urls), (0, urls[0]), (None, urls[0])])
+
+
+def test_documents_in_an_unlearned_language_go(spark):
+    docs = spark.read.parquet(f"{tables('sf0.01')}/documents.parquet").where(F.length("text") >= 200)
+    for left_out in ("es", "de"):
+        unlearned = docs.withColumn("lang", F.when(F.col("lang") != left_out, F.col("lang")))
+        kept = corpus_pipeline.keep_known_languages(spark, unlearned, "")
+        before, after = (dict(map(tuple, d.groupBy(F.col("lang").isNull()).count().collect())) for d in (unlearned, kept))
+        assert after.get(True, 0) <= 0.1 * before[True]
+        assert after[False] >= 0.99 * before[False]
