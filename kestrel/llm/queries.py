@@ -10,6 +10,7 @@ from kestrel.llm.decontamination import benchmark_hits, index_benchmark
 from kestrel.llm.embedding_dups import embedding_components
 from kestrel.llm.language import fit_languages, identify_language
 from kestrel.llm.license_scan import license_notices
+from kestrel.llm.personal_data import KINDS, fit_personal_data, personal_data
 from kestrel.llm.pieces import tokenizer_path
 from kestrel.llm.sharding import assign_shards
 from kestrel.llm.simhash import simhash_components
@@ -132,3 +133,16 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(starts).alias("last_word"), label(base).alias("base_labels"), label(F.col("found")).alias("labels"),
         F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"),
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document, as ``kind:start:end``.
+
+    The counts and the digest cover what the fixed rules find; ``spans`` has the model's as well."""
+    docs = _table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_data(F.col("text"), fit_personal_data(docs)).alias("found"))
+    by_rule = F.filter("found", lambda s: s["by_rule"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
