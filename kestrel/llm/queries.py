@@ -79,8 +79,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, tables_dir, "documents")
-    model = fit_toxicity(docs.where(_remainder("doc_id", 3) != 1), _table(spark, tables_dir, "labels"))
-    scored = docs.select("doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    held_out = _remainder("doc_id", 3) == 1
+    # Left out of both tables: the labels alone already tell how frequent toxic texts are.
+    model = fit_toxicity(docs.where(~held_out), _table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
