@@ -77,12 +77,14 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 1000, max_langu
     """Learn the prototypes of the languages in ``labelled(doc_id, text, lang)``.
 
     A sample of about ``texts_per_language`` texts of each language is enough and bounds
-    the work; it is chosen by a hash of doc_id.  Of more than ``max_languages`` distinct
-    values of lang, the most frequent are learned.  Null languages are not learned; an
-    empty table gives a model without languages.
+    the work; it is chosen by a hash of doc_id.  All languages are learned; the model is held in
+    memory, so more than ``max_languages`` distinct values of lang are an error.  Null languages
+    are not learned; an empty table gives a model without languages.
     """
     known = labelled.where(F.col("lang").isNotNull())
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = known.groupBy("lang").count().limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} distinct values; raise max_languages or clean the column")
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS)))
     shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["count"]))])
@@ -133,18 +135,23 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     return identify(text)
 
 
-def lowest_scores(labelled: DataFrame, model: LanguageModel, share: float, texts_per_language: int = 1000) -> dict[str, float]:
-    """The score that all but ``share`` of each language's own texts reach under ``model``.
+def length_class(text: Column) -> Column:
+    """Texts of one class differ less than twofold in length."""
+    return F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))).cast("int")
 
-    About ``texts_per_language`` texts of each language in ``labelled(doc_id, text, lang)``
-    are scored, chosen by a hash of doc_id; those taken for another language don't count.
+
+def typical_scores(labelled: DataFrame, model: LanguageModel, texts_per_language: int = 1000) -> DataFrame:
+    """``lang``, ``length_class`` and ``typical``: the median score of a language's own texts.
+
+    The shorter a text, the lower its score.  About ``texts_per_language`` texts of each language
+    in ``labelled(doc_id, text, lang)`` are scored, chosen by a hash of doc_id; those taken for
+    another language don't count.
     """
     known = labelled.where(F.col("lang").isin(model.languages))
-    sizes = known.groupBy("lang").count().collect()
-    if not sizes:
-        return {}
-    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["count"]))])
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    shares = F.create_map(*[F.lit(x) for k in model.languages for x in (k, min(1.0, texts_per_language / sizes.get(k, 1)))])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     sample = known.where(draw < F.element_at(shares, F.col("lang")))
-    own = sample.select("lang", identify_language(F.col("text"), model).alias("found")).where(F.col("found.lang") == F.col("lang"))
-    return {r["lang"]: r["lowest"] for r in own.groupBy("lang").agg(F.percentile_approx("found.score", share).alias("lowest")).collect()}
+    scored = sample.select("lang", length_class(F.col("text")).alias("length_class"), identify_language(F.col("text"), model).alias("found"))
+    own = scored.where(F.col("found.lang") == F.col("lang"))
+    return own.groupBy("lang", "length_class").agg(F.percentile_approx("found.score", 0.5).alias("typical"))

@@ -323,9 +323,10 @@ def train(snippets: list[str], seed: int = 7, rounds: int = 60) -> SpanModel:
     return SpanModel(vocabulary, weights, following)
 
 
-def fit_personal_data(docs: DataFrame, sample_places: int = 1500, longest: int = 400) -> SpanModel:
-    """Learn from ``docs(doc_id, text)``: a bounded sample of ``sample_places`` stretches with
-    numbers or at signs, none longer than ``longest`` characters, chosen by their hash.
+def fit_personal_data(docs: DataFrame, sample_documents: int = 20_000, sample_places: int = 1500, longest: int = 400) -> SpanModel:
+    """Learn from a bounded sample of ``docs(doc_id, text)``: of about ``sample_documents`` texts,
+    chosen by a hash of doc_id, ``sample_places`` stretches with numbers or at signs, none longer
+    than ``longest`` characters.
 
     Without any personal data in the sample, the model finds nothing."""
 
@@ -334,7 +335,9 @@ def fit_personal_data(docs: DataFrame, sample_places: int = 1500, longest: int =
             found = [t[a:b] for text in batch["text"] for t in [text.as_py() or ""] for a, b in _regions(t) if b - a <= longest]
             yield pa.RecordBatch.from_pydict({"snippet": pa.array(found, pa.string())})
 
-    found = docs.select("text").mapInArrow(snippets, "snippet string").distinct()
+    share = min(1.0, sample_documents / max(1, docs.count()))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    found = sample.select("text").mapInArrow(snippets, "snippet string").distinct()
     rows = found.orderBy(F.xxhash64("snippet"), "snippet").limit(sample_places).collect()
     return train([r["snippet"] for r in rows])
 

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.pieces import forget_pieces
 from kestrel.operators.iterative import component_labels
 from kestrel.session import StepTables
 
@@ -95,6 +96,7 @@ def simhash(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget_pieces()
         for texts in batches:
             values = np.array([fingerprint(t.as_py(), words) for t in texts], np.uint64)
             yield pa.array(values.view(np.int64))

@@ -18,6 +18,7 @@ from kestrel.llm.packing import first_fit_decreasing, pack_pieces, tokenised_pie
 from kestrel.llm.pieces import PieceEncoder, encode_documents, tokenizer_path
 from kestrel.llm.sharding import assign_shards, claim_slots
 from kestrel.llm.url_filters import judge_urls
+from kestrel.session import StepTables
 
 from table_checks import tables
 
@@ -147,3 +148,34 @@ def test_documents_in_an_unlearned_language_go(spark):
         before, after = (dict(map(tuple, d.groupBy(F.col("lang").isNull()).count().collect())) for d in (unlearned, kept))
         assert after.get(True, 0) <= 0.1 * before[True]
         assert after[False] >= 0.99 * before[False]
+
+
+def test_short_documents_are_judged_too(spark):
+    docs = spark.read.parquet(f"{tables('sf0.1')}/documents.parquet").where(F.length("text").between(40, 200))
+    unlearned = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, unlearned, "")
+    before, after = (dict(map(tuple, d.groupBy(F.col("lang").isNull()).count().collect())) for d in (unlearned, kept))
+    assert after.get(True, 0) <= 0.4 * before[True]
+    assert after[False] >= 0.98 * before[False]
+
+
+def test_no_document_goes_without_languages(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
+
+
+def test_pipeline_on_odd_rows(spark):
+    """Nulls, repeated rows and a column whose name the stages use themselves."""
+    folder = tables("odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("length_class", F.lit("clash")).withColumn("component_id", F.lit(0))
+    steps = StepTables(spark, "stages")
+    kept = [docs.count()]
+    for name, stage in corpus_pipeline.STAGES:
+        result = steps.write(stage(spark, docs, folder))
+        if name != "packing":
+            assert result.columns == docs.columns, name
+            kept.append(result.count())
+        docs, before = result, docs
+    assert kept[-1] > 0.5 * kept[0] and kept == sorted(kept, reverse=True) and kept[3] < kept[2]
+    assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == {r.doc_id for r in before.select("doc_id").distinct().collect()}
+    assert corpus_pipeline.run(spark, folder).groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0] <= 4096

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.llm import license_scan
+from kestrel.llm import license_scan, queries
 from kestrel.llm.decontamination import benchmark_hits, common_subsequence, index_benchmark
 from kestrel.llm.language import fit_languages, identify_language
 from kestrel.llm.toxicity import WordScores, fit_toxicity, toxicity_score, train, words_of
@@ -109,13 +110,74 @@ def test_a_widely_held_benchmark_item_is_found_everywhere(spark):
         ("All rights reserved. CC-BY", [("reserved", True, 0), ("reserved", False, 0), ("cc-by", True, 3)]),
         ("x Released undr the MIT Licence", [("mit", False, 1)]),
         ("all right preserved by the general", []),
+        ("all right reservd all rights reserved", [("reserved", False, 0), ("reserved", True, 3), ("reserved", False, 3)]),
+        ("released under the BSD license", [("bsd", False, 0)]),
+        ("released under the GPL license or the new license", []),
+        ("licensed under the same license", []),
+        ("Licensed under CC BY 4.0", [("cc-by", True, 2)]),
+        ("Licensed under CC BY SA", [("cc-by", True, 2)]),
+        ("licenced under the apahce license", [("apache", False, 0)]),
         (None, []),
         ("", []),
     ],
 )
 def test_license_notices(text, labels):
-    notices = [license_scan.prepare(n, label) for n, label in license_scan.NOTICES.items() if label in ("mit", "reserved")]
-    phrases = license_scan.BASE_PHRASES
-    found = license_scan.scan(text, phrases, notices)["found"]
-    exact = [f for f in found if f["exact"] or f["label"] == "mit" or f["edits"] == 0]
-    assert [(f["label"], f["exact"], f["first_word"]) for f in exact] == labels
+    notices = [license_scan.prepare(n, *named) for n, named in license_scan.NOTICES.items()]
+    found = license_scan.scan(text, license_scan.BASE_PHRASES, notices)["found"]
+    assert [(f["label"], f["exact"], f["first_word"]) for f in found] == labels
+
+
+def _edits(a, b):
+    """Edit distance, by the plain table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_license_notices_match_all_places():
+    notices = [license_scan.prepare(n, *named) for n, named in license_scan.NOTICES.items()]
+    chance = random.Random(6)
+    for _ in range(150):
+        notice = chance.choice(notices)
+        letters = list(notice.text.decode())
+        for _ in range(chance.randrange(notice.edits + 2)):
+            letters[chance.randrange(len(letters))] = chance.choice("aeiou ")
+        text = f" {made_up_text('en', 1, 5)} {' '.join(''.join(letters).split())} {made_up_text('en', 2, 5)} ".encode()
+        near = [text[i:j] for i in range(len(text)) for j in range(i + len(notice.text) - 3, i + len(notice.text) + 4) if j <= len(text)]
+        least = min(_edits(t, notice.text) for t in near)
+        named = license_scan._names(text.split(), notice.name)
+        assert [s[2] for s in license_scan.fuzzy_spans(text, notice)] == [least] * (named and least <= notice.edits)
+
+
+def test_held_out_labels_change_nothing(spark, tmp_path):
+    rows = [(i, made_up_text("en", i, 30) + " blorgface" * (i % 3 == 0)) for i in range(240)]  # a made-up insult
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/a/documents.parquet")
+    scores = []
+    for turned in (False, True):
+        held_out = lambda i: zlib.crc32(str(i).encode()) % 3 == 1
+        labels = [(i, int((i % 3 == 0) != (turned and held_out(i)))) for i in range(240)]
+        folder = f"{tmp_path}/{'b' if turned else 'a'}"
+        if turned:
+            spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        found = queries.toxicity_scores(spark, folder).collect()
+        assert {r.doc_id for r in found if r.held_out} == {i for i in range(240) if held_out(i)}
+        scores.append({r.doc_id: r.score for r in found})
+    assert scores[0] == scores[1]
+
+
+def test_short_benchmark_items(spark):
+    docs = spark.createDataFrame([(1, "On Mars, Olympus Mons is high"), (2, "olympus is high"), (3, "前文。火星最高的山是什么呢"), (4, None), (5, "Olympus mons")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Olympus Mons"), (8, "最高的山是什么"), (9, ""), (7, "Olympus Mons")], "item_id long, text string")
+    index = index_benchmark(docs, items)
+    hits = docs.select("doc_id", F.explode(benchmark_hits(F.col("text"), index)).alias("h")).select("doc_id", "h.item_id", "h.first_word")
+    assert sorted(map(tuple, hits.collect())) == [(1, 7, 2), (3, 8, 0), (5, 7, 0)]
+
+
+def test_too_many_languages_are_an_error(spark):
+    rows = spark.range(6).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.col("id").cast("string").alias("lang"))
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(rows, max_languages=5)
