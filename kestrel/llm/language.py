@@ -132,7 +132,8 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
                 found.append({"lang": model.languages[best], "score": float(np.clip(cosines[best], 0, 1))})
             yield pa.array(found, kind)
 
-    return identify(text)
+    # Otherwise Spark scores a text again for a filter on the result.
+    return identify.asNondeterministic()(text)
 
 
 def length_class(text: Column) -> Column:
