@@ -105,19 +105,65 @@ def graph_connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _messages(frontier: DataFrame, edges: DataFrame, receivers: DataFrame, send, merge) -> DataFrame:
-    """``(id, _msg)``: what the frontier sends along its out-edges, merged per receiver.
-
-    ``receivers`` holds the current ``(id, value)`` of (at least) every destination."""
+class _Values:
+    """The vertices' values: a base that is written once, and the updates of later supersteps.
+
+    Updates of single supersteps are merged ``MERGED`` at a time, those again, and so on.  A
+    value is thus rewritten a logarithmic number of times, and only if it changed; few tables
+    have to be read to find the newest."""
+
+    MERGED = 8
+
+    def __init__(self, steps: StepTables, start: DataFrame):
+        self._steps = steps
+        self._levels: list[list[DataFrame]] = []
+        self._superstep = 0
+        self.base = steps.write(start)
+        self.written: list[int] = []  # bytes of each superstep's update
+
+    def _newest(self, updates: list[DataFrame]) -> DataFrame:
+        rows = self._steps.together(updates)
+        return rows.groupBy("id").agg(F.max_by("value", "_superstep").alias("value"), F.max("_superstep").alias("_superstep"))
+
+    def of(self, ids: DataFrame) -> DataFrame:
+        """``ids`` with each id's ``value``; ids that are no vertex go."""
+        found = ids.join(self.base.select("id", F.col("value").alias("_first")), "id")
+        updates = [update for level in self._levels for update in level]
+        if not updates:
+            return found.withColumnRenamed("_first", "value")
+        newest = self._newest(updates).withColumnRenamed("value", "_newest")
+        value = F.when(F.col("_superstep").isNotNull(), F.col("_newest")).otherwise(F.col("_first"))
+        return found.join(newest, "id", "left").withColumn("value", value).drop("_first", "_newest", "_superstep")
+
+    def update(self, changed: DataFrame) -> DataFrame | None:
+        """Store new values and return them; None if there are none."""
+        self._superstep += 1
+        stored = self._steps.write_if_any(changed.select("id", "value", F.lit(self._superstep).alias("_superstep")))
+        if stored is None:
+            return None
+        self.written.append(self._steps.bytes_of(stored))
+        merged, level = stored, 0
+        while True:
+            if level == len(self._levels):
+                self._levels.append([])
+            self._levels[level].append(merged)
+            if len(self._levels[level]) < self.MERGED:
+                return stored
+            merged = self._steps.write(self._newest(self._levels[level]))
+            # The latest update is still read by the next superstep.
+            for old in self._levels[level]:
+                if old is not stored:
+                    self._steps.drop(old)
+            self._levels[level] = []
+            level += 1
+
+
+def _received(frontier: DataFrame, edges: DataFrame, values: _Values, send, merge) -> DataFrame:
+    """``(id, value, _msg)``: what the frontier sends along its out-edges, merged per receiver."""
     out = frontier.select(F.col("id").alias("src"), F.col("value").alias("_sv")).join(edges, "src")
-    out = out.join(receivers.select(F.col("id").alias("dst"), F.col("value").alias("_dv")), "dst")
-    msg = send(F.col("_sv"), F.col("_dv"), edges)
-    return (
-        out.select(F.col("dst").alias("id"), msg.alias("_m"))
-        .where(F.col("_m").isNotNull())
-        .groupBy("id")
-        .agg(merge(F.col("_m")).alias("_msg"))
-    )
+    out = values.of(out.withColumnRenamed("dst", "id")).withColumnsRenamed({"id": "dst", "value": "_dv"})
+    sent = out.select(F.col("dst").alias("id"), F.col("_dv"), send(F.col("_sv"), F.col("_dv"), edges).alias("_m"))
+    return sent.where(F.col("_m").isNotNull()).groupBy("id").agg(F.any_value("_dv").alias("value"), merge(F.col("_m")).alias("_msg"))
 
 
 def graph_pregel(
@@ -143,33 +189,23 @@ def graph_pregel(
     :class:`NotConvergedError` if messages are still flowing after ``max_iter``
     supersteps.
 
-    Each superstep joins the edges once with the vertices updated in the last one and
-    writes the vertex table anew, split by an ``active`` flag, so an empty frontier is
-    seen from a directory listing, not a Spark job.
+    Each superstep joins the edges with the vertices updated in the last one and writes the
+    vertices that it updates, no others (:class:`_Values`).
     """
     steps = StepTables(g.vertices.sparkSession, "pregel")
     edges = steps.write(g.edges)
-    start = g.vertices.select("id", update(initial, initial_message).alias("value"))
-    values = steps.write(start.withColumn("active", F.lit(True)), partition_by="active")
+    values = _Values(steps, g.vertices.select("id", update(initial, initial_message).alias("value")))
+    frontier = values.base
     for _ in range(max_iter):
-        if not steps.has_rows(values, "active"):
+        received = _received(frontier, edges, values, send, merge)
+        frontier = values.update(received.select("id", update(F.col("value"), F.col("_msg")).alias("value")))
+        if frontier is None:
             break
-        messages = splittable(_messages(values.where("active"), edges, values, send, merge))
-        received = F.col("_msg").isNotNull()
-        values = steps.replace(
-            values,
-            values.join(messages, "id", "left").select(
-                "id",
-                F.when(received, update(F.col("value"), F.col("_msg"))).otherwise(F.col("value")).alias("value"),
-                received.alias("active"),
-            ),
-            partition_by="active",
-        )
     else:
-        if steps.has_rows(values, "active") and not _messages(values.where("active"), edges, values, send, merge).isEmpty():
+        if not _received(frontier, edges, values, send, merge).isEmpty():
             raise NotConvergedError(f"pregel still sending messages after {max_iter} supersteps")
     steps.drop(edges)
-    return values.select("id", "value")
+    return values.of(values.base.select("id"))
 
 
 def graph_shortest_paths(

@@ -16,6 +16,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -84,6 +85,28 @@ class StepTables:
         self.drop(old)
         return out
 
+    def write_if_any(self, df):
+        """Write ``df`` as a step like :meth:`write`; None if it has no rows.
+
+        That is seen from the folder itself, without another Spark job."""
+        self._n += 1
+        path = f"{self.root}/step-{self._n:05d}"
+        df.withColumn("some", F.lit(1)).write.mode("errorifexists").partitionBy("some").parquet(path)
+        if not self._fs(path)[0].exists(self._fs(f"{path}/some=1")[1]):
+            return None
+        out = self.spark.read.schema(df.schema).parquet(f"{path}/some=1")
+        self._made[id(out)] = f"{path}/some=1"
+        return out
+
+    def together(self, steps: list):
+        """The rows of several steps of one schema, in one scan."""
+        return self.spark.read.schema(steps[0].schema).parquet(*[self._made[id(step)] for step in steps])
+
+    def bytes_of(self, step) -> int:
+        """Size of a step's files."""
+        fs, path = self._fs(self._made[id(step)])
+        return fs.getContentSummary(path).getLength()
+
     def has_rows(self, step, column: str) -> bool:
         """Whether the partitioned ``step`` holds any row with ``column`` true."""
         path = self._made[id(step)]

@@ -155,3 +155,18 @@ def test_report_survives_repartitioning(spark):
     base = rows_of(lr.label_report(articles, AS_OF))
     shuffled = articles.repartition(7, "category").sortWithinPartitions(F.rand(3))
     assert_same_rows(rows_of(lr.label_report(shuffled, AS_OF)), base)
+
+
+def test_frequent_label_is_ranked_in_parts(spark):
+    """One label listed with 20,000 others: every task that ranks gets only some of them."""
+    rows = spark.range(20_000).selectExpr(
+        "'news_tech' AS category", "1L AS impression_count",
+        "concat('[\"hot\",\"x', id % 7000, '\",\"y', id, '\"]') AS label", f"{lr.DEFAULT_AS_OF} - 5 AS create_time",
+    )
+    report = lr.label_report(rows, lr.DEFAULT_AS_OF, k=4).where("label1 = 'hot'")
+    (row,) = report.collect()
+    assert (row.impression_count, row["count"]) == (20_000, 20_000)
+    assert row.relate_labels == '["hot","x0","x1","x10"]'
+    pairs = lr._label_pairs(lr.explode_labels(lr.windowed_articles(rows, lr.DEFAULT_AS_OF - 10, lr.DEFAULT_AS_OF)), ["category"]).where("label1 = 'hot'")
+    sizes = [r["count"] for r in pairs.groupBy(F.pmod(F.xxhash64("related"), F.lit(lr.RANK_PARTS))).count().collect()]
+    assert len(sizes) == lr.RANK_PARTS and max(sizes) < 0.1 * sum(sizes)
