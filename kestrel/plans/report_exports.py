@@ -81,6 +81,12 @@ def label_report_table_insert(report: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def with_document_ids(report: DataFrame, run: str) -> DataFrame:
+    """``report`` with the ``_id`` that every stored document has; it starts with ``run``, by which
+    the run's documents are found again without a field of their own."""
+    return report.withColumn("_id", F.concat(F.lit(f"{run}-"), F.monotonically_increasing_id().cast("string")))
+
+
 def label_report_document_write(report: DataFrame, options: dict) -> DataFrame:
     """Add one document per report row to a collection; return the documents added.
 
@@ -89,10 +95,10 @@ def label_report_document_write(report: DataFrame, options: dict) -> DataFrame:
     """
     opts = dict(options)
     if "connection.uri" in opts:
-        run_tag = uuid.uuid4().hex
-        sink_documents(report.withColumn("run_id", F.lit(run_tag)), opts)
+        run = uuid.uuid4().hex
+        sink_documents(with_document_ids(report, run), opts)
         back = report.sparkSession.read.format("mongodb").options(**opts).load()
-        return back.where(F.col("run_id") == run_tag).select(*REPORT_COLUMNS)
+        return back.where(F.col("_id").startswith(run)).select(*REPORT_COLUMNS)
     target = f"{opts['path'].rstrip('/')}/run={uuid.uuid4().hex}"
     sink_documents(report, {**opts, "path": target})
     return report.sparkSession.read.schema(REPORT_SCHEMA).json(target)

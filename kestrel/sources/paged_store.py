@@ -19,7 +19,9 @@ that holds a large share of the rows is spread over several tasks.  Every task o
 follows the continuation tokens page by page (yielding one Arrow batch per page, so
 nothing is buffered), closes the client whatever happens, and raises on a failed
 page so that Spark retries the task; a failed attempt's rows are never part of the
-result.  Neighbouring slices share an endpoint, and with half-open bounds a row on
+result.  Comparisons of a whole-number column with a constant, from any ``where`` on the
+result, become ranges that the store evaluates; on the key they leave out whole slices.
+Neighbouring slices share an endpoint, and with half-open bounds a row on
 the boundary belongs to the later slice only.
 """
 
@@ -27,9 +29,21 @@ from __future__ import annotations
 
 import importlib
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
+from pyspark.sql.types import IntegerType, LongType
 
 from kestrel.session import ship_package
 
@@ -65,21 +79,45 @@ def _open_client(options: dict):
     return getattr(importlib.import_module(module), attr)(options)
 
 
+def range_of(condition: Filter) -> tuple[str, int | None, int | None] | None:
+    """The half-open range that a comparison of a column with a whole number stands for."""
+    value = getattr(condition, "value", None)
+    if len(getattr(condition, "attribute", ())) != 1 or type(value) is not int:
+        return None
+    bounds = {EqualTo: (value, value + 1), GreaterThan: (value + 1, None), GreaterThanOrEqual: (value, None), LessThan: (None, value), LessThanOrEqual: (None, value + 1)}
+    return (condition.attribute[0], *bounds[type(condition)]) if type(condition) in bounds else None
+
+
 class PagedStoreReader(DataSourceReader):
     def __init__(self, schema, options: dict):
         self.schema = schema
         self.options = dict(options)
+        self.pushed: list[tuple] = []
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Leave ranges of whole-number columns to the store; Spark evaluates the rest."""
+        whole = {f.name for f in self.schema.fields if isinstance(f.dataType, (LongType, IntegerType))}
+        rest = []
+        for condition in filters:
+            asked = range_of(condition)
+            if asked and asked[0] in whole:
+                self.pushed.append(asked)
+            else:
+                rest.append(condition)
+        return rest
 
     def partitions(self):
         o = self.options
         key = o.get("key")
-        extra = [tuple(r) for r in json.loads(o.get("ranges", "[]"))]
+        extra = [*(tuple(r) for r in json.loads(o.get("ranges", "[]"))), *self.pushed]
         timed = key and o.get("start") is not None and o.get("end") is not None
         sharded = not timed or o.get("shard_slices", "false").lower() == "true"
         splits = self._splits() if sharded else [None]
         if timed:
             period = int(o.get("period", int(o["end"]) - int(o["start"]) or 1))
-            slices = time_slices(int(o["start"]), int(o["end"]), period)
+            start = max([int(o["start"]), *(low for column, low, _ in self.pushed if column == key and low is not None)])
+            end = min([int(o["end"]), *(high for column, _, high in self.pushed if column == key and high is not None)])
+            slices = time_slices(start, end, period)
             return [StorePartition([(key, lo, hi), *extra], s) for lo, hi in slices for s in splits]
         return [StorePartition(extra, s) for s in splits]
 
@@ -125,7 +163,9 @@ class PagedStoreSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make the format known, and let filters on it reach the store."""
     ship_package(spark)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedStoreSource)
 
 

@@ -17,12 +17,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from kestrel.functions.text import space_tokens
 from kestrel.plans.messages import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE, decode_messages
 from kestrel.session import run_folder, ship_package
+from kestrel.sinks.published import PublishedTable
 from kestrel.streaming.sinks import (
     JsonLinesRowWriter,
     batch_snapshot_writer,
     latest_per_key,
     read_batches,
-    read_last_batch,
     read_row_writer_output,
 )
 from kestrel.streaming.sources import stream_source_lines, stream_source_messages, table_stream_options
@@ -62,7 +62,8 @@ def stream_sliding_count(
 
 
 def word_count_stream(lines: DataFrame) -> DataFrame:
-    """Running count per space-separated word; the state grows with the vocabulary."""
+    """Running count per space-separated word; the state grows with the vocabulary, so run it in
+    a session with :data:`STATE_ON_DISK`."""
     words = lines.select(F.explode(space_tokens("value")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -113,20 +114,31 @@ def stream_passthrough(sdf: DataFrame, folder: str, checkpoint: str, fmt: str =
     run_until_caught_up(sdf.writeStream.outputMode("append").format(fmt).option("path", folder), checkpoint)
 
 
-def _late_rows_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings in which each batch drops the rows that are
-    late by its own watermark.
-
-    By default Spark compares with the watermark of the batch before, which lets streams
-    chain several aggregations; these have only one."""
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session of its own with the caller's settings and ``settings``."""
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
+    for key, value in {**spark.conf.getAll, **settings}.items():
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
-    session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     return session
 
 
+def _late_rows_session(spark: SparkSession) -> SparkSession:
+    """A session in which each batch drops the rows that are late by its own watermark.
+
+    By default Spark compares with the watermark of the batch before, which lets streams
+    chain several aggregations; these have only one."""
+    return _session_with(spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"})
+
+
+#: Keeps a stream's state in RocksDB on the executors' disks instead of their heap.  Each batch
+#: stores only what it changed in the checkpoint folder.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _out(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return (output_dir or run_folder(spark, job)).rstrip("/")
 
@@ -157,7 +169,7 @@ def running_word_count_job(
 ) -> DataFrame:
     """Update-mode running word counts handed to a batch callback; returns the final state."""
     out = _out(spark, "running_word_count", output_dir)
-    lines = stream_source_lines(spark, source_options or table_stream_options(tables_dir, "text_lines"))
+    lines = stream_source_lines(_session_with(spark, STATE_ON_DISK), source_options or table_stream_options(tables_dir, "text_lines"))
     stream_sink_batches(word_count_stream(lines), batch_snapshot_writer(f"{out}/updates"), f"{out}/checkpoint", "update")
     return latest_per_key(read_batches(spark, f"{out}/updates", WORD_COUNT_SCHEMA), ["word"], "batch")
 
@@ -167,9 +179,11 @@ def word_count_complete_job(
 ) -> DataFrame:
     """Complete-mode word counts: the whole table after every batch; returns the last one."""
     out = _out(spark, "word_count_complete", output_dir)
-    lines = stream_source_lines(spark, source_options or table_stream_options(tables_dir, "text_lines"))
-    stream_output_complete(word_count_stream(lines), batch_snapshot_writer(f"{out}/tables"), f"{out}/checkpoint")
-    return read_last_batch(spark, f"{out}/tables", WORD_COUNT_SCHEMA)
+    lines = stream_source_lines(_session_with(spark, STATE_ON_DISK), source_options or table_stream_options(tables_dir, "text_lines"))
+    table = PublishedTable(spark, f"{out}/tables")
+    stream_output_complete(word_count_stream(lines), table.replace, f"{out}/checkpoint")
+    counts = table.read(WORD_COUNT_SCHEMA)
+    return spark.createDataFrame([], WORD_COUNT_SCHEMA) if counts is None else counts
 
 
 def line_passthrough_job(

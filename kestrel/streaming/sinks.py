@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs_and_path(uri: str):
+def arrow_file_system(uri: str):
     """The Arrow file system for a folder URI.  Row writers run in Python workers,
     so they reach shared storage through Arrow; Hadoop's ``s3a://`` and ``s3n://``
     spellings of S3 are mapped to Arrow's ``s3://``."""
@@ -55,7 +55,7 @@ class JsonLinesRowWriter:
         self.folder = folder.rstrip("/")
 
     def open(self, partition_id, epoch_id):
-        self.fs, base = _fs_and_path(self.folder)
+        self.fs, base = arrow_file_system(self.folder)
         self.final = f"{base}/epoch={epoch_id}/part-{partition_id:05d}.json"
         self.tmp = f"{base}/_tmp/{uuid.uuid4().hex}.json"
         self.fs.create_dir(f"{base}/epoch={epoch_id}", recursive=True)
@@ -112,23 +112,3 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     """All batches written by :func:`batch_snapshot_writer`, with their ``batch`` id."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     return spark.read.schema(full).parquet(folder.rstrip("/"))
-
-
-def read_last_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of the highest batch id written by :func:`batch_snapshot_writer`.
-
-    The batch ids are read from the folder names, so no snapshot is scanned to find
-    the last one."""
-    root = folder.rstrip("/")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch="):
-                ids.append(int(name.split("=", 1)[1]))
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/batch={max(ids)}")

@@ -20,6 +20,7 @@ class MemoryStore:
         self.fail_page = int(options.get("fail_page", -1))
         self.closed_marker = options.get("closed_dir")
         self.pages = 0
+        self.asked_dir = options.get("asked_dir")
         self.sharded = options.get("sharded", "false") == "true"
 
     def splits(self):
@@ -29,6 +30,9 @@ class MemoryStore:
         if self.pages == self.fail_page:
             raise OSError("store unavailable")
         self.pages += 1
+        if self.asked_dir:
+            with open(os.path.join(self.asked_dir, f"{os.getpid()}-{id(self)}-{self.pages}"), "w") as f:
+                json.dump(sorted(ranges, key=repr), f)
         keep = [
             r for r in self.rows
             if all(r.get(c) is not None and (lo is None or r[c] >= lo) and (hi is None or r[c] < hi) for c, lo, hi in ranges)

@@ -170,3 +170,9 @@ def test_frequent_label_is_ranked_in_parts(spark):
     pairs = lr._label_pairs(lr.explode_labels(lr.windowed_articles(rows, lr.DEFAULT_AS_OF - 10, lr.DEFAULT_AS_OF)), ["category"]).where("label1 = 'hot'")
     sizes = [r["count"] for r in pairs.groupBy(F.pmod(F.xxhash64("related"), F.lit(lr.RANK_PARTS))).count().collect()]
     assert len(sizes) == lr.RANK_PARTS and max(sizes) < 0.1 * sum(sizes)
+
+
+def test_publish_day_of_extreme_times(spark):
+    rows = [(t, "movie", 1) for t in (-(2**63), 2**63 - 1, -1, 0, -86400, 86399)]
+    days = lr.category_daily_impressions(spark.createDataFrame(rows, "create_time long, category string, impression_count long"))
+    assert {(r.day_number, r.documents) for r in days.collect()} == {(-(2**63) // 86400, 1), ((2**63 - 1) // 86400, 1), (-1, 2), (0, 2)}

@@ -137,3 +137,21 @@ def test_store_client_pages_without_loss(tmp_path):
     assert found == list(range(5, 39_995))
     again, _ = ParquetStoreClient(str(tmp_path)).search(ranges, ["pk"], 10, "30000")
     assert again["pk"].to_pylist() == list(range(30_005, 30_015))
+
+
+def test_plain_filters_reach_the_store(spark, tmp_path):
+    rows = [{"pk": i, "save_time": i * 10, "attributes": None} for i in range(100)]
+    rows.append({"pk": 200, "save_time": None, "attributes": None})
+
+    def asked(condition, expected):
+        folder = tmp_path / str(len(os.listdir(tmp_path)))
+        folder.mkdir()
+        got = _memory_scan(spark, rows, 0, 1000, 500, asked_dir=folder).where(condition)
+        assert sorted(r.pk for r in got.collect()) == expected
+        return sorted(json.loads((folder / name).read_text()) for name in os.listdir(folder))
+
+    assert asked("pk >= 30 AND pk < 33", [30, 31, 32]) == [[["pk", 30, None], ["pk", None, 33], ["save_time", low, low + 500]] for low in (0, 500)]
+    # A bound on the slices' own column leaves out whole slices.
+    assert asked("save_time > 880 AND pk % 2 = 1", [89, 91, 93, 95, 97, 99]) == [[["save_time", 881, 1000], ["save_time", 881, None]]]
+    assert asked("pk = 7 OR pk = 9", [7, 9]) == [[["save_time", low, low + 500]] for low in (0, 500)]
+    assert asked("save_time > 5000", []) == []
