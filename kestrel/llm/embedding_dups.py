@@ -1,13 +1,18 @@
 """Near-duplicate vectors by collisions on many one-dimensional projections.
 
-Vectors are projected on random directions.  Two vectors collide on a projection when one
-lies in a window around the other.  Close vectors collide on nearly all projections, others
-on few, so only pairs with enough collisions are compared exactly.  How many are enough
-follows from the share of pairs at the similarity limit that may be missed.
-
-Each label's vectors are sorted by the first projection and cut into blocks.  Only blocks
-whose windows meet are compared, two at a time, so no task holds more than two blocks and
-pairs never leave the task: it returns link counts and one link to each vector's group.
+Vectors are projected on random directions, and each projection is cut into windows of equal
+width at a random offset.  Several projections together form a cell, and there are several
+sets of such projections.  Close vectors share a cell in many sets, others hardly ever.  Only
+pairs that share enough cells are compared exactly; how many are enough follows from the
+share of pairs at the similarity limit that may be missed.
+
+A cell has more projections the more vectors a label has, so that chance meetings stay as rare
+as before and work grows little faster than the number of vectors.
+
+Vectors alone in a cell are dropped before any vector is moved.  The others are sorted by
+cell and, within it, by one more projection, and cut into blocks.  Only vectors in a window
+around each other on that projection are compared, so a crowded cell is shared by several tasks.
+Pairs never leave their task: it returns link counts and one link to each vector's group.
 """
 
 from __future__ import annotations
@@ -22,18 +27,36 @@ from pyspark.sql import functions as F
 from kestrel.operators.iterative import component_labels
 from kestrel.session import StepTables
 
-PROJECTIONS = 24
 BLOCK_ROWS = 1024
 #: Share of the pairs right at the similarity limit that the collision count may miss.
 MISSED = 1e-4
-#: Half a window, in standard deviations of the projected difference at the limit.
-WINDOW = 1.5
-_SORT_WINDOW = 4.0
+#: Number of cells that two vectors must share.
+NEEDED = 2
+#: Vectors that meet by chance in a cell, on average.
+CHANCE_MEETINGS = 0.1
+#: Width of a projection's windows, in standard deviations of the difference at the limit.
+WINDOW = 7.5
+#: Half the window on the sorting projection, in the same unit.
+SORT_WINDOW = 4.0
 _SEED = 97
+_PAIRS_AT_ONCE = 1 << 17
 
 
-def directions(size: int) -> np.ndarray:
-    return np.random.default_rng([_SEED, size]).standard_normal((size, PROJECTIONS))
+def _same_window(deviation: float, width: float) -> float:
+    """Probability that two normal values with a difference of ``deviation`` share a window."""
+    ratio = width / deviation
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio * ratio / 2))
+
+
+def cell_plan(vectors: int, min_cosine: float) -> tuple[int, int]:
+    """Projections in a cell and sets of cells for a label with ``vectors`` vectors."""
+    apart = math.sqrt(max(2 - 2 * min_cosine, 1e-12))
+    near, far = _same_window(apart, WINDOW * apart), _same_window(math.sqrt(2), WINDOW * apart)
+    size = max(1, math.ceil(math.log(max(vectors, 1) / CHANCE_MEETINGS) / -math.log(far)))
+    p, sets = near**size, NEEDED
+    while sum(math.comb(sets, c) * p**c * (1 - p) ** (sets - c) for c in range(NEEDED)) > MISSED:
+        sets += 1
+    return size, sets
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -42,26 +65,50 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def needed_collisions(missed: float = MISSED) -> int:
-    """The most collisions that pairs at the limit reach with probability 1 - ``missed``."""
-    p = math.erf(WINDOW / math.sqrt(2))
-    below, count = 0.0, 0
-    while below + (share := math.comb(PROJECTIONS, count) * p**count * (1 - p) ** (PROJECTIONS - count)) <= missed:
-        below, count = below + share, count + 1
-    return count
-
-
-def close_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of the pairs of unit vectors that collide often and reach ``min_cosine``."""
-    along = directions(left.shape[1])
-    window = WINDOW * math.sqrt(2 - 2 * min_cosine)
-    a, b = left @ along, right @ along
-    collisions = np.zeros((len(a), len(b)), np.int8)
-    for p in range(PROJECTIONS):
-        collisions += np.abs(a[:, p, None] - b[None, :, p]) <= window
-    i, j = np.nonzero(collisions >= needed_collisions())
-    close = np.concatenate([np.einsum("ij,ij->i", left[i[k : k + 65536]], right[j[k : k + 65536]]) >= min_cosine for k in range(0, len(i), 65536)] or [np.zeros(0, bool)])
-    return i[close], j[close]
+def sketch(vectors: np.ndarray, plan: tuple[int, int], min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each unit vector on the sorting projection, and its cell in each set."""
+    size, sets = plan
+    rng = np.random.default_rng([_SEED, vectors.shape[1]])
+    place = vectors @ rng.standard_normal(vectors.shape[1])
+    width = WINDOW * math.sqrt(max(2 - 2 * min_cosine, 1e-12))
+    cells = np.empty((len(vectors), sets), np.int32)
+    for s in range(sets):
+        along = vectors @ rng.standard_normal((vectors.shape[1], size))
+        windows = np.floor(along / width + rng.random(size)).astype(np.int64).astype(np.uint64)
+        mixed = (windows * (rng.integers(1 << 62, size=size, dtype=np.uint64) * 2 + 1)).sum(axis=1, dtype=np.uint64)
+        cells[:, s] = (mixed >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return place, cells
+
+
+def close_pairs(
+    vectors: np.ndarray, cells: np.ndarray, chosen: np.ndarray, place: np.ndarray, first_right: int, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs of unit vectors that share enough cells and reach ``min_cosine``.
+
+    Rows are in the order of (``chosen``, cell, ``place``), ``chosen`` being the set whose cell brought
+    the row here.  A pair is returned only for the first set in which it shares a cell.  With
+    ``first_right`` above 0, rows before it are compared with the others only."""
+    n = len(vectors)
+    cell = cells[np.arange(n), chosen]
+    new = np.r_[False, (chosen[1:] != chosen[:-1]) | (cell[1:] != cell[:-1])]
+    reach = SORT_WINDOW * math.sqrt(max(2 - 2 * min_cosine, 1e-12))
+    along = np.cumsum(new) * (np.ptp(place) + 2 * reach + 1) + place
+    start = np.maximum(np.arange(n) + 1, first_right)
+    counts = np.maximum(np.searchsorted(along, along + reach, "right") - start, 0)
+    if first_right:
+        counts[first_right:] = 0
+    ends = np.cumsum(counts)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for low in range(0, int(ends[-1]), _PAIRS_AT_ONCE):
+        pair = np.arange(low, min(low + _PAIRS_AT_ONCE, int(ends[-1])))
+        i = np.searchsorted(ends, pair, "right")
+        j = start[i] + pair - (ends[i] - counts[i])
+        shared = cells[i] == cells[j]
+        passed = (shared.argmax(axis=1) == chosen[i]) & (np.count_nonzero(shared, axis=1) >= NEEDED)
+        i, j = i[passed], j[passed]
+        close = np.einsum("ij,ij->i", vectors[i], vectors[j]) >= min_cosine
+        found.append((i[close], j[close]))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
 def _groups(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -98,40 +145,70 @@ def embedding_components(rows: DataFrame, min_cosine: float = 0.98, block_rows:
         own.where(F.col("vector").isNotNull()).groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     )
 
-    @F.arrow_udf("double")
-    def place(vectors: pa.Array) -> pa.Array:
-        return pa.array([float(unit(np.array([v.as_py()]))[0] @ directions(len(v))[:, 0]) for v in vectors])
-
-    parts = max(1, math.ceil(distinct.count() / block_rows))
-    sorted_rows = distinct.select("*", F.size("vector").alias("size"), place("vector").alias("place"))
-    blocks = steps.write(sorted_rows.repartitionByRange(parts, "label", "size", "place").withColumn("block", F.spark_partition_id()))
-
-    reach = _SORT_WINDOW * math.sqrt(2 - 2 * min_cosine)
-    spans = steps.write(blocks.groupBy("label", "size", "block").agg(F.min("place").alias("low"), F.max("place").alias("high")))
-    other = spans.select("label", "size", F.col("block").alias("right"), F.col("low").alias("low2"), F.col("high").alias("high2"))
-    meet = (F.col("block") <= F.col("right")) & (F.col("low2") <= F.col("high") + reach) & (F.col("low") <= F.col("high2") + reach)
-    pairs = steps.write(spans.join(other, ["label", "size"]).where(meet).select("label", "size", F.col("block").alias("left"), "right"))
-    columns = ["label", "size", "left", "right", "block", "first_id", "copies", "vector"]
-    keys = ["label", "size", "block"]
-    members = blocks.join(pairs.withColumn("block", F.col("left")), keys).select(columns).unionByName(
-        blocks.join(pairs.where("left < right").withColumn("block", F.col("right")), keys).select(columns)
-    )
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    plan = cell_plan(largest, min_cosine)
+
+    @F.arrow_udf("struct<place: double, cells: array<int>>")
+    def sketched(vectors: pa.Array) -> pa.Array:
+        lengths = np.diff(vectors.offsets.to_numpy())
+        values, starts = vectors.values.to_numpy(), vectors.offsets.to_numpy()[:-1]
+        place, cells = np.empty(len(vectors)), np.empty((len(vectors), plan[1]), np.int32)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            place[rows], cells[rows] = sketch(unit(values[starts[rows, None] + np.arange(length)]), plan, min_cosine)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1) * plan[1], pa.int32()), pa.array(cells.ravel()))
+        return pa.StructArray.from_arrays([pa.array(place), lists], ["place", "cells"])
+
+    # Cells are stored, as each task that meets a pair must see the same ones.
+    known_cells = steps.write(distinct.select("*", F.size("vector").alias("size"), sketched("vector").alias("s")).select("*", "s.*").drop("s"))
+    cell = ["label", "size", "chosen", "cell"]
+    places = known_cells.select("label", "size", "first_id", F.posexplode("cells").alias("chosen", "cell"))
+    crowded = places.groupBy(cell).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    met = steps.write(places.join(crowded, cell, "left_semi").select("first_id", "chosen", "cell"))
+    parts = max(1, math.ceil(met.count() / block_rows))
+    ordered = met.join(known_cells, "first_id").repartitionByRange(parts, *cell, "place", "first_id")
+    blocks = steps.write(ordered.withColumn("block", F.spark_partition_id()))
+
+    # Two blocks share at most one cell: the last of one and the first of the other.
+    reach = SORT_WINDOW * math.sqrt(max(2 - 2 * min_cosine, 1e-12))
+    spans = steps.write(blocks.groupBy(*cell, "block").agg(F.min("place").alias("low"), F.max("place").alias("high")))
+    split = spans.groupBy(cell).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    left = spans.join(split, cell, "left_semi")
+    right = left.select(*cell, F.col("block").alias("right"), F.col("low").alias("low2"))
+    near = (F.col("block") < F.col("right")) & (F.col("low2") <= F.col("high") + reach)
+    pairs = steps.write(left.join(right, cell).where(near).select(*cell, F.col("block").alias("left"), "right"))
+    columns = ["left", "right", "block", "chosen", "cell", "place", "first_id", "copies", "size", "label", "vector", "cells"]
+    members = blocks.withColumns({"left": F.col("block"), "right": F.col("block")}).select(columns)
+    for side in ("left", "right"):
+        members = members.unionByName(blocks.join(pairs.withColumn("block", F.col(side)), [*cell, "block"]).select(columns))
 
     def compare(table: pa.Table) -> pa.Table:
+        across = table["left"][0] != table["right"][0]
         ids, copies = table["first_id"].to_numpy(), table["copies"].to_numpy()
-        vectors = unit(np.array(table["vector"].to_pylist()))
-        left = table["block"].to_numpy() == table["left"][0].as_py()
-        a, b = np.flatnonzero(left), np.flatnonzero(~left if table["left"][0] != table["right"][0] else left)
-        i, j = close_pairs(vectors[a], vectors[b], min_cosine)
-        i, j = a[i], b[j]
-        if table["left"][0] == table["right"][0]:
-            i, j = i[i < j], j[i < j]
-        links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        linked = np.flatnonzero(links)
-        group = _groups(len(ids), i, j)
-        return pa.table({"src": ids[linked], "dst": ids[group[linked]], "links": links[linked].astype(np.int64)})
-
-    found = steps.write(members.groupBy("label", "size", "left", "right").applyInArrow(compare, "src long, dst long, links long"))
+        src, dst, links = [], [], []
+        # Vectors of different labels or lengths are never compared.
+        kind = table.select(["label", "size"]).to_pandas().groupby(["label", "size"], sort=False).ngroup().to_numpy()
+        for k in range(kind.max() + 1):
+            rows = np.flatnonzero(kind == k)
+            part = table.take(pa.array(rows))
+            order = np.lexsort([part[c].to_numpy() for c in ("place", "cell", "chosen", "block")])
+            rows, part = rows[order], part.take(pa.array(order))
+            vectors = unit(part["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1))
+            cells = part["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+            first_right = int((part["block"].to_numpy() == part["left"].to_numpy()).sum()) if across else 0
+            i, j = close_pairs(vectors, cells, part["chosen"].to_numpy(), part["place"].to_numpy(), first_right, min_cosine)
+            # A vector may be here for several cells; its links are added up.
+            own_ids, number = np.unique(ids[rows], return_inverse=True)
+            count = np.bincount(number[i], copies[rows][j], len(own_ids)) + np.bincount(number[j], copies[rows][i], len(own_ids))
+            linked = np.flatnonzero(count)
+            src.append(own_ids[linked])
+            dst.append(own_ids[_groups(len(own_ids), number[i], number[j])[linked]])
+            links.append(count[linked].astype(np.int64))
+        return pa.table({"src": np.concatenate(src), "dst": np.concatenate(dst), "links": np.concatenate(links)})
+
+    found = steps.write(members.groupBy("left", "right").applyInArrow(compare, "src long, dst long, links long"))
+    for done in (known_cells, met, blocks, spans, pairs):
+        steps.drop(done)
     labels = component_labels(found.select("src", "dst")).withColumnRenamed("id", "first_id")
     counts = found.groupBy(F.col("src").alias("first_id")).agg(F.sum("links").alias("links"))
     known = distinct.join(counts, "first_id", "left").join(labels, "first_id", "left")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kestrel.llm import queries, simhash
-from kestrel.llm.embedding_dups import embedding_components
+from kestrel.llm.embedding_dups import NEEDED, cell_plan, embedding_components, sketch, unit
 from kestrel.llm.packing import first_fit_decreasing, pack_pieces, tokenised_pieces
 from kestrel.llm.pieces import PieceEncoder, encode_documents, tokenizer_path
 from kestrel.llm.sharding import assign_shards, claim_slots
@@ -110,6 +110,32 @@ def test_embedding_links_match_brute_force(spark):
     assert embedding_components(table.limit(0)).count() == 0
 
 
+def test_random_vectors_hardly_meet_and_close_ones_do():
+    random = np.random.default_rng(3)
+    for n in (2000, 20000):
+        vectors = unit(random.standard_normal((n, 64)))
+        noise = random.standard_normal((n, 64))
+        noise -= (noise * vectors).sum(axis=1, keepdims=True) * vectors
+        close = 0.98 * vectors + np.sqrt(1 - 0.98**2) * unit(noise)
+        plan = cell_plan(n, 0.98)
+        cells, near = (sketch(v, plan, 0.98)[1] for v in (vectors, close))
+        sizes = [np.unique(column, return_counts=True)[1] for column in cells.T]
+        pairs = sum((s * (s - 1) // 2).sum() for s in sizes)
+        assert pairs < 5 * n, "chance meetings don't grow with the number of vectors"
+        assert ((cells == near).sum(axis=1) >= NEEDED).mean() > 0.995
+
+
+def test_crowded_cells_are_shared_by_blocks(spark):
+    random = np.random.default_rng(4)
+    vectors = random.standard_normal(16) + random.standard_normal((300, 16)) * 0.1
+    vectors = np.concatenate([vectors, vectors[:50] * 2])
+    table = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    units = unit(vectors)
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in embedding_components(table, block_rows=200).collect()}
+    assert abs(np.array([found[i] for i in range(350)]) - links).sum() <= 0.001 * links.sum()
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = claim_slots(names, 5003), claim_slots(names[:-1], 5003)
