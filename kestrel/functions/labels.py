@@ -96,6 +96,11 @@ def trim_spaces(c) -> Column:
     return F.trim(_col(c), F.lit(" "))
 
 
+def label_set(text) -> Column:
+    """The different labels of a JSON label array, without spaces around them and without NULL."""
+    return F.array_compact(F.array_distinct(F.transform(label_array(text), trim_spaces)))
+
+
 def trim_labels(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
     return df.withColumn(alias or col, trim_spaces(col))
 

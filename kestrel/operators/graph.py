@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import StepTables
+
 # Attributes given to ids that appear only as edge endpoints.
 DEFAULT_VERTEX = {"name": "John Doe", "role": "Missing"}
 
@@ -147,3 +149,29 @@ def vertex_aggregate_by_index(index: DataFrame, messages: DataFrame, agg) -> Dat
     """Reduce ``messages(id, value)`` per id, keeping ids that are in ``index``."""
     reduced = messages.groupBy("id").agg(agg(F.col(messages.columns[1])).alias("value"))
     return reduced.join(index.select("id"), "id", "left_semi")
+
+
+def graph_clustering(g: Graph) -> DataFrame:
+    """``id, contacts, triangles, clustering`` of each vertex; the direction and number of edges don't matter.
+
+    Each contact is turned towards the vertex with more contacts (then the higher id).  A vertex then points to
+    at most sqrt(2 * contacts in the graph) others, so pairs of contacts stay few around hubs, too."""
+    steps = StepTables(g.edges.sparkSession, "clustering")
+    ends = g.edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    ends = steps.write(ends)
+    degrees = steps.write(ends.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("contacts")))
+    sized = ends
+    for end in ("a", "b"):
+        sized = sized.join(degrees.select(F.col("id").alias(end), F.struct("contacts", "id").alias(f"{end}_rank")), end)
+    low, high = F.least("a_rank", "b_rank"), F.greatest("a_rank", "b_rank")
+    turned = steps.write(sized.select(low["id"].alias("low"), high["id"].alias("high"), high.alias("rank")))
+    second = turned.select("low", F.col("high").alias("third"), F.col("rank").alias("third_rank"))
+    wedges = turned.join(second, "low").where(F.col("rank") < F.col("third_rank")).select("low", "high", "third")
+    closing = turned.select(F.col("low").alias("high"), F.col("high").alias("third"))
+    corners = wedges.join(closing, ["high", "third"]).select(F.explode(F.array("low", "high", "third")).alias("id"))
+    triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    n, t = F.coalesce("contacts", F.lit(0)).cast("bigint"), F.coalesce("triangles", F.lit(0)).cast("bigint")
+    pairs = n.cast("double") * (n - 1) / 2
+    return g.vertices.select("id").join(degrees, "id", "left").join(triangles, "id", "left").select(
+        "id", n.alias("contacts"), t.alias("triangles"), F.when(n > 1, t / pairs).alias("clustering")
+    )

@@ -9,6 +9,7 @@ from kestrel.operators.graph import (
     DEFAULT_VERTEX,
     Graph,
     graph_build,
+    graph_clustering,
     graph_in_degrees,
     graph_mask,
     graph_subgraph,
@@ -125,6 +126,11 @@ def person_influence_ranks_job(spark: SparkSession, tables_dir: str, max_rounds:
     return graph_influence(people_graph(spark, tables_dir), max_rounds=max_rounds)
 
 
+def person_clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each person's contacts are in contact with each other."""
+    return graph_clustering(people_graph(spark, tables_dir))
+
+
 def vertex_index_sum_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index A = rows per listed id; B = incoming weights; A joined to sum(B) by id, a + b."""
     vertices = read_table(spark, tables_dir, "vertices")
@@ -235,3 +241,15 @@ lab(id, c) USING KEY (id) AS (
 )
 SELECT id, c AS min_reaching_id FROM lab
 """
+
+PERSON_CLUSTERING_DUCKDB = """
+WITH ends AS (SELECT DISTINCT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+people AS (SELECT id FROM vertices UNION SELECT src FROM edges UNION SELECT dst FROM edges),
+contacts AS (SELECT a AS id, count(*) AS n FROM ends GROUP BY a),
+closed AS (
+  SELECT x.a AS id, count(*) AS n FROM ends x JOIN ends y ON x.a = y.a AND x.b < y.b JOIN ends z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)
+SELECT p.id, coalesce(c.n, 0) AS contacts, coalesce(t.n, 0) AS triangles,
+       CASE WHEN c.n > 1 THEN coalesce(t.n, 0) / (c.n * (c.n - 1) / 2) END AS clustering
+FROM people p LEFT JOIN contacts c USING (id) LEFT JOIN closed t USING (id)
+"""

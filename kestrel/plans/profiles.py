@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.quantiles import group_medians
 from kestrel.operators.relational import key_text
 from kestrel.sinks.batch import sink_foreach
 from kestrel.session import StepTables, run_folder
@@ -141,6 +142,35 @@ def profile_typed_load_job(
     return loaded
 
 
+#: Default end of the audience overview: 2024-01-31 00:00 UTC, epoch milliseconds.
+SEGMENT_END_MS = 1706659200 * 1000
+
+
+def profile_segment_report(profiles: DataFrame) -> DataFrame:
+    """Typed profiles by city and gender: how many are verified, and how many followers they have."""
+    steps = StepTables(profiles.sparkSession, "profile_segments")
+    # A struct, as profiles without a city or gender form groups, too.
+    rows = steps.write(profiles.select(F.struct("city", "gender").alias("segment"), "verified", "follower_count"))
+    counts = rows.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("profiles"), F.count_if("verified").alias("verified"), F.count("follower_count").alias("followers_known")
+    )
+    followers = group_medians(rows, "segment", "follower_count", "follower_median", follower_p90=lambda n: F.floor((n * 9 + 9) / 10))
+    return counts.join(followers, "segment", "left").select("segment.*", "profiles", "verified", "followers_known", "follower_median", "follower_p90")
+
+
+def profile_segment_report_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start: int = SEGMENT_END_MS - 7 * DAY_MS,
+    end: int = SEGMENT_END_MS,
+    client: str = PARQUET_CLIENT,
+    client_options: dict | None = None,
+) -> DataFrame:
+    """The overview of profiles saved in ``[start, end)``; the store evaluates that condition."""
+    rows = source_paged(spark, client, PROFILE_SCHEMA, page_size=10_000, options=client_options or parquet_store_options(tables_dir))
+    return profile_segment_report(typed_profiles(rows.where((F.col("save_time") >= start) & (F.col("save_time") < end))))
+
+
 # Default range query: the 7 days before the default end, for keys in a band.
 DEFAULT_RANGES = [("save_time", DEFAULT_START_MS, DEFAULT_END_MS), ("pk", 10_000_000_000, 10_015_000_000)]
 
@@ -181,3 +211,10 @@ SELECT pk, CASE WHEN save_time BETWEEN -62135596800000 AND 253402300799999 THEN
          ('nickname', 'gender', 'city', 'signature', 'share_key', 'follower_count', 'verified'))), MAP {}) AS other
 FROM profile_rows
 """
+
+PROFILE_SEGMENT_REPORT_DUCKDB = f"""
+WITH typed AS ({PROFILE_TYPED_LOAD_DUCKDB.replace("FROM profile_rows", f"FROM profile_rows WHERE save_time >= {SEGMENT_END_MS - 7 * DAY_MS} AND save_time < {SEGMENT_END_MS}")})
+SELECT city, gender, count(*) AS profiles, count(*) FILTER (verified) AS verified, count(follower_count) AS followers_known,
+       median(follower_count) AS follower_median, quantile_disc(follower_count, 0.9) AS follower_p90
+FROM typed GROUP BY city, gender
+"""
