@@ -9,6 +9,7 @@ import pytest
 
 from kestrel.plans import label_report as lr
 from kestrel.plans import report_exports as rx
+from kestrel.sinks.batch import read_jdbc, sink_jdbc
 from kestrel.sinks.catalog import catalog_create_table, catalog_show_tables, catalog_use_database, describe_query, sql_over_views
 from kestrel.sources.tables import read_table
 
@@ -49,6 +50,20 @@ def test_jdbc_append_twice(spark, expected):
     assert_same_rows(rows_of(got), expected["report"] * 2 + expected["other"])
 
 
+def test_failed_jdbc_append_leaves_no_rows(spark):
+    """One task stores its rows before another one fails."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.range(0, 1000, 1, 4)
+    sink_jdbc(rows, url, "numbers", props)
+    failing = rows.selectExpr("IF(id = 999, raise_error('made to fail'), id) AS id").selectExpr("CAST(id AS bigint) AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        sink_jdbc(failing, url, "numbers", props)
+    assert read_jdbc(spark, url, "numbers", props).count() == 1000
+    tables_left = read_jdbc(spark, url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t", props)
+    assert [r[0] for r in tables_left.collect()] == ["NUMBERS"]
+
+
 def test_jdbc_job_default_store(spark, expected):
     got = rx.label_report_jdbc_append_job(spark, tables("sf0.01"))
     assert_same_rows(rows_of(got), expected["report"])
