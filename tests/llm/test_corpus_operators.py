@@ -79,6 +79,13 @@ def test_close_fingerprints_share_a_key(bits, flips):
     assert set(own.tolist()) & set(near.tolist())
 
 
+def test_fingerprint_keys_do_not_pass_through_the_driver(spark):
+    known = spark.createDataFrame([(0, 1), (7, 2), (15, 3), (-1, 4)], "fingerprint long, first_id long")
+    links = simhash.fingerprint_links(StepTables(spark, "test_links").write(known))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert {(r.src, r.dst) for r in links.collect()} == {(1, 2), (2, 3)}
+
+
 def test_simhash_components(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(4, text), (2, text.upper()), (9, text.replace("word17 ", "")), (5, None), (6, " \n"), (7, "one"), (None, "one"), (7, "one"), (None, "alone")]
