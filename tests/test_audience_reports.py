@@ -19,6 +19,7 @@ from kestrel.schemas import MESSAGES
 from kestrel.sinks.published import PublishedTable
 from kestrel.streaming.live_audience import live_audience_job, start_live_audience
 from kestrel.streaming.sources import stream_source_messages
+from kestrel.session import StepTables
 
 from table_checks import assert_same_rows, duck, rows_of, tables
 
@@ -126,3 +127,18 @@ def test_live_audience_counts_late_records_after_a_restart(spark, tmp_path):
         matches()
     finally:
         query.stop()
+
+
+def test_stored_rows_do_not_grow_with_the_square_of_similar_sets(spark, monkeypatch):
+    stored, write = [], StepTables.write
+
+    def counted(self, df, partition_by=None):
+        stored.append(out := write(self, df, partition_by))
+        return out
+
+    monkeypatch.setattr(StepTables, "write", counted)
+    n, k = 80, 2
+    items = spark.createDataFrame([(i, ["x", "y", f"own{i}"]) for i in range(n)], "item_id long, labels array<string>")
+    found = {(r.item_id, r.rank): r.similar_item_id for r in related_reading.similar_articles(items, k).collect()}
+    assert found == {(i, rank): [j for j in range(n) if j != i][rank - 1] for i in range(n) for rank in (1, 2)}
+    assert max(table.count() for table in stored) <= n * (k + 1)
