@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from kestrel.operators.graph import Graph
 from kestrel.operators.iterative import NotConvergedError, graph_influence
 from kestrel.plans import graph_jobs as gj
+from kestrel.session import StepTables
 
 from table_checks import rows_of, tables
 
@@ -30,3 +32,17 @@ def test_influence_matches_the_exact_solution(spark, scale):
 def test_too_few_rounds_fail(spark):
     with pytest.raises(NotConvergedError):
         graph_influence(gj.people_graph(spark, tables("sf0.001")), max_rounds=1)
+
+
+def test_rounds_do_not_broadcast(spark, monkeypatch):
+    plans, write = [], StepTables.write
+
+    def planned(self, df, partition_by=None):
+        if partition_by == "moving":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, partition_by)
+
+    monkeypatch.setattr(StepTables, "write", planned)
+    edges = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "src long, dst long")
+    graph_influence(Graph(spark.range(1, 4), edges))
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans[1:])
