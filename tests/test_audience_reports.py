@@ -142,3 +142,25 @@ def test_stored_rows_do_not_grow_with_the_square_of_similar_sets(spark, monkeypa
     found = {(r.item_id, r.rank): r.similar_item_id for r in related_reading.similar_articles(items, k).collect()}
     assert found == {(i, rank): [j for j in range(n) if j != i][rank - 1] for i in range(n) for rank in (1, 2)}
     assert max(table.count() for table in stored) <= n * (k + 1)
+
+
+def test_a_frequent_user_is_shared_by_several_tasks(spark, tmp_path):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    user = F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id"))
+    spark.range(0, 40_000, 1, 8).select(user.alias("user_id"), F.timestamp_seconds("id").alias("timestamp")).write.parquet(f"{tmp_path}/messages")
+    messages = spark.read.parquet(f"{tmp_path}/messages")
+    users = messages.groupBy("user_id").agg(F.min("timestamp").alias("since"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = activity.earliest_since(messages, users, "at")
+        assert len(found.collect()) == 4001
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
