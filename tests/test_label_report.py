@@ -172,6 +172,40 @@ def test_frequent_label_is_ranked_in_parts(spark):
     assert len(sizes) == lr.RANK_PARTS and max(sizes) < 0.1 * sum(sizes)
 
 
+def test_labels_dealt_over_parts_give_the_same_report(spark, monkeypatch):
+    articles = small_articles(spark).unionByName(small_articles(spark))
+    whole = rows_of(lr.label_report(articles, AS_OF, k=2))
+    monkeypatch.setattr(lr, "FREQUENT", 1)
+    assert_same_rows(rows_of(lr.label_report(articles, AS_OF, k=2)), whole)
+    exploded = lr.explode_labels(lr.windowed_articles(articles, AS_OF - lr.DAY_SECONDS, AS_OF))
+    listed = exploded.select("category", F.col("label").alias("label1"), "impression_count", "labels")
+    dealt = lr._dealt(listed, ["category", "label1"])
+    assert dealt.where("part > 0").count() > 0
+    assert dealt.agg(F.sum(F.size("labels"))).first() == listed.agg(F.sum(F.size("labels"))).first()
+
+
+def test_report_moves_a_listing_once_not_its_pairs(spark):
+    """20 articles with 50 labels: 1000 rows are moved to be counted, not 50,000 pairs."""
+    rows = spark.range(20).selectExpr(
+        "IF(id < 10, 'movie', 'digital') AS category", "1L AS impression_count",
+        "to_json(transform(sequence(1, 50), x -> concat(id, '-', x))) AS label", f"{AS_OF} - 5 - id AS create_time",
+    )
+    day = dt.date(2024, 1, 16)
+    report = lr.label_report_daily(rows, day, day)
+    assert report.count() == 1000
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan()
+    moved, todo = [], [plan.executedPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName().endswith("QueryStage"):
+            todo.append(node.plan())
+        if node.nodeName() == "Exchange":
+            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    assert moved and max(moved) == 1000
+
+
 def test_publish_day_of_extreme_times(spark):
     rows = [(t, "movie", 1) for t in (-(2**63), 2**63 - 1, -1, 0, -86400, 86399)]
     days = lr.category_daily_impressions(spark.createDataFrame(rows, "create_time long, category string, impression_count long"))
