@@ -86,6 +86,13 @@ def test_fingerprint_keys_do_not_pass_through_the_driver(spark):
     assert {(r.src, r.dst) for r in links.collect()} == {(1, 2), (2, 3)}
 
 
+def test_groups_of_fingerprints_do_not_pass_through_the_driver(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "one two three"), (3, "four")], "doc_id long, text string")
+    found = simhash.simhash_components(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 3)}
+
+
 def test_simhash_components(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(4, text), (2, text.upper()), (9, text.replace("word17 ", "")), (5, None), (6, " \n"), (7, "one"), (None, "one"), (7, "one"), (None, "alone")]
